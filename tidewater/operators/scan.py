@@ -2,11 +2,11 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task, so a key with a third of the data becomes a third of the job in a single
-task. These scans instead range-partition on ``(key, order)``: the sampler cuts
-a hot key into several contiguous *chunks*, each chunk is scanned with a window
-partitioned by ``(key, chunk)``, and a small per-chunk summary (one row per key
-and chunk) carries the state of earlier chunks into later ones. The result is
-exactly that of a single ordered pass per key.
+task. These scans instead cut every hot key into contiguous *chunks* of its
+order (see :func:`with_chunks`), scan each chunk with a window partitioned by
+``(key, chunk)``, and carry the state of earlier chunks into later ones through
+a small per-chunk summary (one row per key and chunk). The result is exactly
+that of a single ordered pass per key.
 
 The order columns must order each key's rows totally (add a unique tiebreak),
 so every scan is deterministic and recomputes identically after a lost task.
@@ -21,17 +21,74 @@ from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
 
+# Rows of one key per chunk; a key with more rows is cut into several chunks.
+DEFAULT_ROWS_PER_CHUNK = 2_000_000
+ROWS_PER_CHUNK_CONF = "tidewater.scan.rowsPerChunk"
+# Chunks per hot key are over-provisioned so uneven time density still gives bounded chunks.
+OVERSPLIT = 4
+# Most hot keys whose bucketing table is broadcast; beyond it the table is shuffle-joined.
+MAX_BROADCAST_HOT_KEYS = 100_000
+
 
 def _cols(names: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _position(df: DataFrame, col: str) -> Column:
+    """A numeric stand-in for the first order column (microseconds for timestamps)."""
+    kind = df.schema[col].dataType.typeName()
+    if kind.startswith("timestamp") or kind == "date":
+        from tidewater.functions.time import epoch_micros
+        c = F.col(col).cast("timestamp_ntz") if kind != "timestamp_ntz" else F.col(col)
+        return epoch_micros(c).cast("double")
+    return F.col(col).cast("double")
+
+
+def rows_per_chunk(df: DataFrame) -> int:
+    try:
+        value = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
+    except Exception:
+        value = None
+    return int(value) if value else DEFAULT_ROWS_PER_CHUNK
+
+
 def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                num_chunks: int | None = None) -> DataFrame:
-    """Range-partition on keys and order and tag each row with its chunk number."""
-    by = _cols(list(keys) + list(order))
-    parted = df.repartitionByRange(num_chunks, *by) if num_chunks else df.repartitionByRange(*by)
-    return parted.withColumn(CHUNK, F.spark_partition_id())
+                chunk_rows: int | None = None) -> DataFrame:
+    """Tag each row with a chunk number that is contiguous in ``order`` within its key.
+
+    Keys with at most ``chunk_rows`` rows form one chunk. A larger key is cut
+    into equal-width buckets of its first order column (about ``OVERSPLIT``
+    times as many as its row count needs). The chunk is a pure function of the
+    row and of per-key statistics, so every use of it agrees, also on retries.
+    """
+    keys = list(keys)
+    target = chunk_rows or rows_per_chunk(df)
+    pos = _position(df, order[0])
+    stats = (df.groupBy(*keys) if keys else df.groupBy()).agg(
+        F.count(F.lit(1)).alias("_cs_n"), F.min(pos).alias("_cs_lo"), F.max(pos).alias("_cs_hi"))
+    hot = stats.where(F.col("_cs_n") > target)
+    nb = F.ceil(F.col("_cs_n") * OVERSPLIT / target)
+    bucket_of = F.least(nb - 1, F.floor((pos - F.col("_cs_lo")) * nb / (F.col("_cs_hi") - F.col("_cs_lo") + 1)))
+    if not keys:
+        # One global key: its three statistics are scalars.
+        row = hot.first()
+        if row is None:
+            return df.withColumn(CHUNK, F.lit(0).cast("long"))
+        n, lo, hi = row["_cs_n"], row["_cs_lo"], row["_cs_hi"]
+        buckets = int(-(-n * OVERSPLIT // target))
+        b = F.least(F.lit(buckets - 1), F.floor((pos - F.lit(lo)) * buckets / F.lit(hi - lo + 1)))
+        return df.withColumn(CHUNK, F.coalesce(b, F.lit(0)).cast("long"))
+    n_hot = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
+    if n_hot == 0:
+        return df.withColumn(CHUNK, F.lit(0).cast("long"))
+    table = hot.select(*[F.col(k).alias(f"_cs_k{i}") for i, k in enumerate(keys)], "_cs_n", "_cs_lo", "_cs_hi")
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
+        table = F.broadcast(table)
+    cond = [df[k].eqNullSafe(table[f"_cs_k{i}"]) for i, k in enumerate(keys)]
+    joined = df.join(table, cond, "left")
+    chunk = F.when(F.col("_cs_n").isNull(), F.lit(0)).otherwise(F.coalesce(bucket_of, F.lit(0)))
+    return joined.withColumn(CHUNK, chunk.cast("long")).drop(
+        *[f"_cs_k{i}" for i in range(len(keys))], "_cs_n", "_cs_lo", "_cs_hi")
 
 
 def _local_window(keys, order):
@@ -45,7 +102,7 @@ def _carry_window(keys):
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       outputs: dict[str, tuple[str, Column]],
-                      num_chunks: int | None = None, inclusive: bool = True) -> DataFrame:
+                      chunk_rows: int | None = None, inclusive: bool = True) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     With ``inclusive=False`` a row's value covers only the rows strictly before it.
@@ -55,7 +112,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     non-null value is null, as in SQL.
     """
     keys = list(keys)
-    chunked = with_chunks(df, keys, order, num_chunks)
+    chunked = with_chunks(df, keys, order, chunk_rows)
     w = _local_window(keys, order).rowsBetween(Window.unboundedPreceding,
                                                Window.currentRow if inclusive else -1)
     kinds = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -83,7 +140,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
          columns: dict[str, Column], direction: str = "forward",
-         num_chunks: int | None = None) -> DataFrame:
+         chunk_rows: int | None = None) -> DataFrame:
     """Add, per output name, the nearest non-null value of its expression.
 
     ``forward`` takes the last non-null value at or before each row, ``backward``
@@ -94,7 +151,7 @@ def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("forward", "backward"):
         raise ValueError("direction is 'forward' or 'backward'")
     fwd = direction == "forward"
-    chunked = with_chunks(df, keys, order, num_chunks)
+    chunked = with_chunks(df, keys, order, chunk_rows)
     frame = ((Window.unboundedPreceding, Window.currentRow) if fwd
              else (Window.currentRow, Window.unboundedFollowing))
     w = _local_window(keys, order).rowsBetween(*frame)
@@ -119,14 +176,14 @@ def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop(*drop)
 
 
-def fill_forward(df, keys, order, columns, num_chunks=None) -> DataFrame:
+def fill_forward(df, keys, order, columns, chunk_rows=None) -> DataFrame:
     """Last non-null value at or before each row; see :func:`fill`."""
-    return fill(df, keys, order, columns, "forward", num_chunks)
+    return fill(df, keys, order, columns, "forward", chunk_rows)
 
 
 def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               columns: Sequence[str], direction: str = "previous", prefix: str | None = None,
-              num_chunks: int | None = None) -> DataFrame:
+              chunk_rows: int | None = None) -> DataFrame:
     """Add the values of ``columns`` from the previous (or next) row of the same key.
 
     Output columns are ``prefix + column`` (default ``prev_`` or ``next_``); they
@@ -136,7 +193,7 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
-    chunked = with_chunks(df, keys, order, num_chunks)
+    chunked = with_chunks(df, keys, order, chunk_rows)
     w = _local_window(keys, order)
     row = F.struct(*[F.col(c).alias(c) for c in columns])
     shifted = F.lag(row, 1).over(w) if direction == "previous" else F.lead(row, 1).over(w)
@@ -155,7 +212,7 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
-                   num_chunks: int | None = None) -> DataFrame:
+                   chunk_rows: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without moving all rows to one task."""
-    out = running_aggregate(df, [], order, {name: ("sum", F.lit(1).cast("long"))}, num_chunks)
+    out = running_aggregate(df, [], order, {name: ("sum", F.lit(1).cast("long"))}, chunk_rows)
     return out.withColumn(name, F.col(name) - 1)

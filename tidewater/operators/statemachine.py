@@ -50,9 +50,10 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
         trans[index[f], ev_index[e]] = index[target]
     unknown = len(ev_types)
 
-    chunked = with_chunks(events, keys, order).sortWithinPartitions(*keys, *order)
+    chunked = (with_chunks(events, keys, order).repartition(*keys, CHUNK)
+                                               .sortWithinPartitions(*keys, CHUNK, *order))
     in_cols = chunked.columns
-    key_pos = [in_cols.index(k) for k in keys]
+    key_pos = [in_cols.index(k) for k in keys] + [in_cols.index(CHUNK)]
     ev_pos = in_cols.index(event_col)
     schema = chunked.schema.simpleString()[len("struct<"):-1]
     schema += ", _before array<int>, _ok array<boolean>, _after array<int>"
@@ -94,7 +95,7 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
             state = int(exit_map[state])
         return pd.DataFrame({**{k: pdf[k].values for k in keys}, CHUNK: pdf[CHUNK].values, "_entry": entries})
 
-    entry = summary.groupBy(*keys).applyInPandas(stitch, f"{key_schema}, {CHUNK} int, _entry int")
+    entry = summary.groupBy(*keys).applyInPandas(stitch, f"{key_schema}, {CHUNK} long, _entry int")
     joined = scanned.join(entry, keys + [CHUNK])
     names = F.array(*[F.lit(s) for s in states])
     pick = F.col("_entry") + 1

@@ -18,7 +18,8 @@ from tidewater.operators.temporal import asof_join, interval_join
 from tidewater.sources.tables import account_changes, read_table, transactions
 
 PROFILE = ["owner_name", "email", "tier", "credit_limit", "country"]
-CHANGE_ORDER = F.struct(F.col("changed_at"), F.col("change_id"))
+def change_order():
+    return F.struct(F.col("changed_at"), F.col("change_id"))
 
 # Largest rate table shipped whole to every task; larger ones use the shuffle-based as-of join.
 BROADCAST_RATE_ROWS = 200_000
@@ -27,7 +28,7 @@ BROADCAST_RATE_ROWS = 200_000
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each account's latest change by (changed_at, change_id), whatever its op."""
     cols = ["change_id", "op", "changed_at"] + PROFILE
-    return extreme_row(changes, ["account_id"], cols, CHANGE_ORDER)
+    return extreme_row(changes, ["account_id"], cols, change_order())
 
 
 def account_snapshot(spark: SparkSession, root: str) -> DataFrame:

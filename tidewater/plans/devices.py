@@ -71,3 +71,20 @@ FROM (SELECT *, lead(event_ts) OVER (PARTITION BY source_address ORDER BY event_
       FROM (SELECT DISTINCT * FROM machine_events))
 WHERE nts IS NULL OR nts > event_ts + INTERVAL 30 MINUTE
 """
+
+
+STATE_MACHINE_ALERTS_SQL = """
+WITH RECURSIVE e AS (SELECT *, row_number() OVER (PARTITION BY source_address ORDER BY event_seq) AS rn
+                     FROM (SELECT DISTINCT * FROM machine_events)),
+s(source_address, rn, event_seq, event_ts, event_type, state, valid, after) AS (
+  SELECT e.source_address, e.rn, e.event_seq, e.event_ts, e.event_type, 'new', r.to_state IS NOT NULL,
+         CASE WHEN r.to_state = 'closed' THEN 'new' ELSE COALESCE(r.to_state, 'new') END
+  FROM e LEFT JOIN machine_rules r ON r.from_state = 'new' AND r.event_type = e.event_type WHERE e.rn = 1
+  UNION ALL
+  SELECT e.source_address, e.rn, e.event_seq, e.event_ts, e.event_type, s.after,
+         (SELECT COUNT(*) FROM machine_rules r WHERE r.from_state = s.after AND r.event_type = e.event_type) > 0,
+         COALESCE((SELECT CASE WHEN r.to_state = 'closed' THEN 'new' ELSE r.to_state END FROM machine_rules r
+                   WHERE r.from_state = s.after AND r.event_type = e.event_type), s.after)
+  FROM s JOIN e ON e.source_address = s.source_address AND e.rn = s.rn + 1)
+SELECT event_seq, source_address, event_ts, state, event_type FROM s WHERE NOT valid
+"""

@@ -75,10 +75,10 @@ FROM r GROUP BY 1
 
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct visitor addresses per UTC day (HyperLogLog++, 1% relative error)."""
+    """Approximate distinct visitor addresses per UTC day (HyperLogLog++, 0.5% relative error)."""
     req = access_log_parse(spark, root)
     return req.groupBy(F.to_date("request_ts").alias("day")).agg(
-        F.approx_count_distinct("ip", 0.01).alias("n_visitors_approx"))
+        F.approx_count_distinct("ip", 0.005).alias("n_visitors_approx"))
 
 
 def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
