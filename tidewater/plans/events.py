@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ class FunnelMatcher(KeyedProcessor):
     """
 
     columns = ["user_id", "view_id", "click_id", "purchase_id", "view_ts", "purchase_ts"]
-    hour = None
+    hour = pd.Timedelta(hours=1)
 
     def new_key(self, key):
         self.open = []  # [view_id, view_ts, click_id or None]
@@ -62,8 +63,6 @@ class FunnelMatcher(KeyedProcessor):
 
 def event_funnel_matches(spark: SparkSession, root: str) -> DataFrame:
     """Per user, view then click then purchase within one hour, greedy from the start."""
-    import pandas as pd
-    FunnelMatcher.hour = pd.Timedelta(hours=1)
     ev = read_table(spark, root, "events", ["event_id", "ts", "user_id", "event_type"]).where(
         F.col("ts").isNotNull() & F.col("user_id").isNotNull()
         & F.col("event_type").isin("view", "click", "purchase"))
