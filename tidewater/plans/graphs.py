@@ -246,7 +246,9 @@ def adamic_adar(spark: SparkSession, root: str) -> DataFrame:
     """Adamic-Adar score: sum over common neighbours w of 1 / ln(|N(w)|)."""
     nb = G.undirected(graph_pairs(spark, root))
     deg = G.degrees(nb)
-    weighted = nb.join(deg.select(F.col("id").alias("a"), (1.0 / F.log(F.col("degree"))).alias("_w")), "a")
+    # Only vertices with two or more neighbours can be a common neighbour; they have ln(d) > 0.
+    weight = F.when(F.col("degree") >= 2, 1.0 / F.log(F.col("degree")))
+    weighted = nb.join(deg.select(F.col("id").alias("a"), weight.alias("_w")), "a")
     pairs = G.shared_neighbour_pairs(weighted, "_w")
     return pairs.select("u", "v", F.col("weight").alias("score"))
 
