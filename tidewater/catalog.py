@@ -6,7 +6,7 @@ Used by the command line (``python -m tidewater``) and the tests.
 from __future__ import annotations
 
 from tidewater.plans import (accounts, cars, devices, documents, events, graphs, logs, ml, music, payments,
-                             tpch, weblogs)
+                             streams, tpch, weblogs)
 
 # name -> (job(spark, root) -> DataFrame, DuckDB statement or None)
 JOBS = {
@@ -46,7 +46,11 @@ JOBS = {
     "window_join_txn_changes": (accounts.window_join_txn_changes, accounts.WINDOW_JOIN_TXN_CHANGES_SQL),
     "txn_fx_asof": (accounts.txn_fx_asof, accounts.TXN_FX_ASOF_SQL),
     "credit_limit_breaches": (accounts.credit_limit_breaches, accounts.CREDIT_LIMIT_BREACHES_SQL),
-    "running_balance_bootstrap": (accounts.running_balance_bootstrap, accounts.RUNNING_BALANCE_SQL),
+    "running_balance_bootstrap": (streams.running_balance_bootstrap, accounts.RUNNING_BALANCE_SQL),
+    "spend_report_upsert": (streams.spend_report_upsert, payments.HOURLY_SPEND_PER_ACCOUNT_SQL),
+    "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
+    "processing_time_window_counts": (streams.processing_time_window_counts, None),
+    "alerts_to_topic": (streams.alerts_to_topic, None),
     # devices
     "state_machine_alerts": (devices.state_machine_alerts, devices.STATE_MACHINE_ALERTS_SQL),
     "invalid_transition_matrix": (devices.invalid_transition_matrix, devices.INVALID_TRANSITION_MATRIX_SQL),
