@@ -33,6 +33,8 @@ JOBS = {
     "column_summary_txns": (payments.column_summary_txns, payments.COLUMN_SUMMARY_TXNS_SQL),
     "table_checksum": (payments.table_checksum_txns, None),
     "partitioned_txn_export": (payments.partitioned_txn_export, payments.PARTITIONED_TXN_EXPORT_SQL),
+    "dynamic_gap_sessions": (payments.dynamic_gap_sessions, payments.DYNAMIC_GAP_SESSIONS_SQL),
+    "allowed_lateness_refires": (payments.allowed_lateness_refires, payments.ALLOWED_LATENESS_REFIRES_SQL),
     # accounts
     "account_snapshot": (accounts.account_snapshot, accounts.ACCOUNT_SNAPSHOT_SQL),
     "account_versions": (accounts.account_versions, accounts.ACCOUNT_VERSIONS_SQL),
@@ -47,6 +49,8 @@ JOBS = {
     "txn_fx_asof": (accounts.txn_fx_asof, accounts.TXN_FX_ASOF_SQL),
     "credit_limit_breaches": (accounts.credit_limit_breaches, accounts.CREDIT_LIMIT_BREACHES_SQL),
     "running_balance_bootstrap": (streams.running_balance_bootstrap, accounts.RUNNING_BALANCE_SQL),
+    "account_jdbc_upsert": (accounts.account_jdbc_upsert, accounts.ACCOUNT_JDBC_UPSERT_SQL),
+    "async_account_enrichment": (accounts.async_account_enrichment, accounts.ASYNC_ACCOUNT_ENRICHMENT_SQL),
     "spend_report_upsert": (streams.spend_report_upsert, payments.HOURLY_SPEND_PER_ACCOUNT_SQL),
     "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
     "processing_time_window_counts": (streams.processing_time_window_counts, None),

@@ -279,3 +279,102 @@ RUNNING_BALANCE_SQL = """
 SELECT account_id, SUM(CAST(ROUND(amount * 100) AS BIGINT)) / 100.0 AS total_amount, COUNT(*) AS n_txns
 FROM (SELECT DISTINCT txn_id, account_id, amount FROM card_txns) GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------- database sinks and services
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def upsert_accounts_jdbc(spark: SparkSession, root: str, url: str, properties: dict | None = None) -> None:
+    """Upsert the current accounts into table ACCOUNTS keyed by account_id and delete
+    accounts whose last change is a delete. Idempotent: a re-run leaves the same table."""
+    from tidewater.sources.jdbc import jdbc_upsert
+    last = last_changes(account_changes(spark, root, ["change_id", "account_id", "op", "changed_at"] + PROFILE))
+    live = last.where(F.col("op") != "D").select("account_id", "tier", "credit_limit", "country")
+    gone = last.where(F.col("op") == "D").select("account_id")
+    jdbc_upsert(live, url, "ACCOUNTS", "account_id", deletes=gone, properties=properties)
+
+
+def account_jdbc_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the current account table into an embedded relational database (run
+    twice to show the load is idempotent) and read the table back in parallel.
+
+    The embedded database lives in this process only; against a database
+    server pass its JDBC URL to :func:`upsert_accounts_jdbc`.
+    """
+    from tidewater.session import local_scratch_path
+    from tidewater.sources.jdbc import jdbc_read
+    url = f"jdbc:derby:{local_scratch_path(spark, 'accounts-db')};create=true"
+    props = {"driver": DERBY_DRIVER}
+    upsert_accounts_jdbc(spark, root, url, props)
+    upsert_accounts_jdbc(spark, root, url, props)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    back = jdbc_read(spark, url, "ACCOUNTS", "account_id", n, props)
+    return back.select(F.col("account_id").cast("long"), "tier", "credit_limit", "country")
+
+
+ACCOUNT_JDBC_UPSERT_SQL = "WITH " + _LAST_CHANGE_SQL + """
+SELECT account_id, tier, credit_limit, country FROM last WHERE op <> 'D'
+"""
+
+
+def _load_service_db(rows: DataFrame, path: str) -> None:
+    """Load ``(account_id, tier, country)`` into an SQLite file standing in for the account service."""
+    import sqlite3
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE IF NOT EXISTS accounts (account_id INTEGER PRIMARY KEY, tier TEXT, country TEXT)")
+    con.commit()
+    con.close()
+
+    def load(part):
+        c = sqlite3.connect(path, timeout=120)
+        c.executemany("INSERT OR REPLACE INTO accounts VALUES (?, ?, ?)",
+                      [(r.account_id, r.tier, r.country) for r in part])
+        c.commit()
+        c.close()
+
+    rows.foreachPartition(load)
+
+
+def sqlite_account_client(path: str):
+    """A client factory: every task gets ``fetch(account_id) -> {tier, country}`` with a
+    connection per thread."""
+    def factory():
+        import sqlite3
+        import threading
+        local = threading.local()
+
+        def fetch(account_id):
+            if not hasattr(local, "con"):
+                local.con = sqlite3.connect(f"file:{path}?mode=ro", uri=True, check_same_thread=False)
+            row = local.con.execute("SELECT tier, country FROM accounts WHERE account_id = ?",
+                                    (int(account_id),)).fetchone()
+            return None if row is None else {"tier": row[0], "country": row[1]}
+        return fetch
+    return factory
+
+
+def async_account_enrichment(spark: SparkSession, root: str, concurrency: int = 8,
+                             timeout_s: float = 5.0) -> DataFrame:
+    """Transactions enriched with tier and country by asynchronous calls to an account
+    service (bounded concurrency per task, per-call time-out, status per row).
+
+    Here the service is an SQLite database loaded with the current accounts;
+    any ``fetch(key)`` client can take its place.
+    """
+    from tidewater.operators.enrich import async_enrich
+    from tidewater.session import local_scratch_path
+    db = local_scratch_path(spark, "account-service") + ".sqlite"
+    _load_service_db(account_snapshot(spark, root).select("account_id", "tier", "country"), db)
+    t = transactions(spark, root, ["txn_id", "account_id", "amount"])
+    return async_enrich(t, "account_id", sqlite_account_client(db), {"tier": "string", "country": "string"},
+                        concurrency=concurrency, timeout_s=timeout_s)
+
+
+ASYNC_ACCOUNT_ENRICHMENT_SQL = "WITH " + _LAST_CHANGE_SQL + """
+SELECT t.txn_id, t.account_id, t.amount, l.tier, l.country,
+       CASE WHEN l.account_id IS NULL THEN 'not_found' ELSE 'ok' END AS lookup_status
+FROM (SELECT DISTINCT txn_id, account_id, amount FROM card_txns) t
+LEFT JOIN (SELECT * FROM last WHERE op <> 'D') l ON t.account_id = l.account_id
+"""

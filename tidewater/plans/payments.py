@@ -496,3 +496,104 @@ SELECT CAST(ts AS DATE) AS day, NULLIF(upper(trim(currency)), '') AS currency_pa
        SUM(CAST(ROUND(amount * 100) AS BIGINT)) / 100.0 AS total_amount
 FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1, 2
 """
+
+
+# --------------------------------------------------------------------------- sessions and late firings
+
+ONLINE_GAP_MINUTES = 30
+OTHER_GAP_MINUTES = 10
+
+
+def dynamic_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, sessions whose gap depends on each transaction's channel.
+
+    A transaction spans [ts, ts + g) (g = 30 minutes online, 10 otherwise) and
+    joins the current session when its ts is no later than the largest end of
+    the earlier transactions, which is exactly the current session's end.
+    """
+    t = transactions(spark, root, ["txn_id", "account_id", "ts", "amount", "channel"])
+    gap = F.when(F.col("channel") == "online", ONLINE_GAP_MINUTES).otherwise(OTHER_GAP_MINUTES) * MICROS_PER_MINUTE
+    t = t.withColumn("_end", add_micros("ts", gap))
+    ends = running_aggregate(t, ["account_id"], ORDER, {"_open_until": ("max", F.col("_end"))}, inclusive=False)
+    ends = ends.withColumn("_new", (F.col("_open_until").isNull() | (F.col("ts") > F.col("_open_until"))).cast("long"))
+    sid = running_aggregate(ends, ["account_id"], ORDER, {"_session": ("sum", F.col("_new"))})
+    out = sid.groupBy("account_id", "_session").agg(
+        F.min("ts").alias("session_start"), F.max("_end").alias("session_end"), F.count(F.lit(1)).alias("n_txns"),
+        exact_sum("amount").alias("total_amount"))
+    return out.select("account_id", "session_start", "session_end", "n_txns", "total_amount")
+
+
+DYNAMIC_GAP_SESSIONS_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, account_id, ts, amount, channel FROM card_txns),
+e AS (SELECT *, ts + CASE WHEN channel = 'online' THEN INTERVAL 30 MINUTE ELSE INTERVAL 10 MINUTE END AS e FROM t),
+o AS (SELECT *, MAX(e) OVER (PARTITION BY account_id ORDER BY ts, txn_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_until FROM e),
+s AS (SELECT *, SUM(CASE WHEN open_until IS NULL OR ts > open_until THEN 1 ELSE 0 END) OVER (
+        PARTITION BY account_id ORDER BY ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
+SELECT account_id, MIN(ts) AS session_start, MAX(e) AS session_end, COUNT(*) AS n_txns,
+       SUM(CAST(ROUND(amount * 100) AS BIGINT)) / 100.0 AS total_amount FROM s GROUP BY account_id, sid
+"""
+
+WATERMARK_DELAY_MINUTES = 5
+ALLOWED_LATENESS_MINUTES = 60
+
+
+def allowed_lateness_refires(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly transaction windows with allowed lateness: one firing when the watermark
+    passes the window end, then one more for every late row arriving within one hour.
+
+    The watermark before a transaction is the largest ts of earlier arrivals
+    (ingest_ts, txn_id order) minus five minutes. Rows arriving while the
+    watermark is below the window end are on time; rows arriving while it is
+    within the allowed lateness each fire the window again with every row
+    counted so far; later rows are dropped. Windows the watermark never passes
+    fire once at the end of input. Columns: window_start, firing (1, 2, ...),
+    trigger ('on_time', 'end_of_input' or 'late'), n_txns, total_amount.
+    """
+    t = transactions(spark, root, ["txn_id", "ts", "amount", "ingest_ts"])
+    arrival = ["ingest_ts", "txn_id"]
+    seen = running_aggregate(t, [], arrival, {"_max_before": ("max", F.col("ts"))}, inclusive=False)
+    last_wm = t.agg(F.max("ts")).first()[0]
+    start = bucket_start("ts", MICROS_PER_HOUR)
+    wm = add_micros("_max_before", -WATERMARK_DELAY_MINUTES * MICROS_PER_MINUTE)
+    rows = seen.select("txn_id", "ts", "amount", "ingest_ts", start.alias("window_start"),
+                       add_micros(start, MICROS_PER_HOUR).alias("_end"), wm.alias("_wm"))
+    on_time = F.col("_wm").isNull() | (F.col("_wm") < F.col("_end"))
+    late_ok = ~on_time & (F.col("_wm") < add_micros("_end", ALLOWED_LATENESS_MINUTES * MICROS_PER_MINUTE))
+    rows = rows.withColumn("_on", on_time).withColumn("_late", late_ok)
+    first = rows.where("_on").groupBy("window_start", "_end").agg(
+        F.count(F.lit(1)).alias("_n0"), F.sum(cents("amount")).alias("_c0"))
+    final_wm = add_micros(F.lit(last_wm).cast("timestamp_ntz"), -WATERMARK_DELAY_MINUTES * MICROS_PER_MINUTE)
+    first_out = first.select("window_start", F.lit(1).cast("long").alias("firing"),
+                             F.when(final_wm >= F.col("_end"), "on_time").otherwise("end_of_input").alias("trigger"),
+                             F.col("_n0").alias("n_txns"), from_cents("_c0").alias("total_amount"))
+    late = rows.where("_late").select("window_start", "txn_id", "ingest_ts", "amount")
+    late = running_aggregate(late, ["window_start"], arrival, {
+        "_k": ("sum", F.lit(1).cast("long")), "_kc": ("sum", cents("amount"))})
+    late = late.join(first, "window_start", "left")
+    late_out = late.select(
+        "window_start", (F.when(F.col("_n0").isNull(), 0).otherwise(1) + F.col("_k")).alias("firing"),
+        F.lit("late").alias("trigger"), (F.coalesce("_n0", F.lit(0)) + F.col("_k")).alias("n_txns"),
+        from_cents(F.coalesce("_c0", F.lit(0)) + F.col("_kc")).alias("total_amount"))
+    return first_out.unionByName(late_out)
+
+
+ALLOWED_LATENESS_REFIRES_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, ts, amount, ingest_ts FROM card_txns),
+w AS (SELECT *, date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS e,
+             MAX(ts) OVER (ORDER BY ingest_ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 5 MINUTE AS wm FROM t),
+c AS (SELECT *, wm IS NULL OR wm < e AS on_time, wm >= e AND wm < e + INTERVAL 60 MINUTE AS late_ok FROM w),
+f AS (SELECT window_start, e, COUNT(*) AS n0, SUM(CAST(ROUND(amount * 100) AS BIGINT)) AS c0 FROM c WHERE on_time
+      GROUP BY 1, 2),
+l AS (SELECT window_start, COUNT(*) OVER x AS k, SUM(CAST(ROUND(amount * 100) AS BIGINT)) OVER x AS kc
+      FROM c WHERE late_ok
+      WINDOW x AS (PARTITION BY window_start ORDER BY ingest_ts, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT window_start, CAST(1 AS BIGINT) AS firing,
+       CASE WHEN (SELECT MAX(ts) FROM t) - INTERVAL 5 MINUTE >= e THEN 'on_time' ELSE 'end_of_input' END AS trigger,
+       n0 AS n_txns, c0 / 100.0 AS total_amount FROM f
+UNION ALL
+SELECT l.window_start, CASE WHEN f.n0 IS NULL THEN 0 ELSE 1 END + k AS firing, 'late' AS trigger,
+       COALESCE(f.n0, 0) + k AS n_txns, (COALESCE(f.c0, 0) + kc) / 100.0 AS total_amount
+FROM l LEFT JOIN f ON l.window_start = f.window_start
+"""

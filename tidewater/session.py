@@ -88,3 +88,19 @@ def _numbers():
 
 
 _counter = _numbers()
+
+
+def local_scratch_path(spark: SparkSession, name: str) -> str:
+    """Like :func:`scratch_path`, as a plain local file-system path.
+
+    For embedded databases and files that only this machine's processes open;
+    raises when the checkpoint folder is not on the local file system.
+    """
+    path = scratch_path(spark, name)
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    elif "://" in path:
+        raise RuntimeError("embedded stores need a local folder; pass a database URL or service client instead")
+    return path
