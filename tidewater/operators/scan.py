@@ -52,43 +52,82 @@ def rows_per_chunk(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_ROWS_PER_CHUNK
 
 
-def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                chunk_rows: int | None = None) -> DataFrame:
+class Chunked:
+    """A DataFrame tagged with chunks, and the bucketing table of its hot keys.
+
+    ``hot`` is None when no key needs more than one chunk; then every chunk is a
+    whole key and a single windowed pass gives the final answer.
+    """
+
+    def __init__(self, df: DataFrame, keys: list[str], hot: DataFrame | None, n_chunks: int):
+        self.df, self.keys, self.hot, self.n_chunks = df, keys, hot, n_chunks
+
+    def only_hot(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` (which carries the key columns) whose key is hot."""
+        if not self.keys:
+            return df
+        return df.join(F.broadcast(self.hot) if self.broadcastable else self.hot,
+                       [df[k].eqNullSafe(self.hot[f"_cs_k{i}"]) for i, k in enumerate(self.keys)],
+                       "left_semi")
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.n_chunks <= MAX_BROADCAST_CHUNKS
+
+
+# Largest number of (hot key, chunk) rows broadcast to every task.
+MAX_BROADCAST_CHUNKS = 1_000_000
+
+
+def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int | None = None) -> Chunked:
     """Tag each row with a chunk number that is contiguous in ``order`` within its key.
 
     Keys with at most ``chunk_rows`` rows form one chunk. A larger key is cut
     into equal-width buckets of its first order column (about ``OVERSPLIT``
     times as many as its row count needs). The chunk is a pure function of the
     row and of per-key statistics, so every use of it agrees, also on retries.
+    One aggregate pass finds the hot keys; only their statistics are kept.
     """
     keys = list(keys)
     target = chunk_rows or rows_per_chunk(df)
     pos = _position(df, order[0])
     stats = (df.groupBy(*keys) if keys else df.groupBy()).agg(
         F.count(F.lit(1)).alias("_cs_n"), F.min(pos).alias("_cs_lo"), F.max(pos).alias("_cs_hi"))
-    hot = stats.where(F.col("_cs_n") > target)
-    nb = F.ceil(F.col("_cs_n") * OVERSPLIT / target)
-    bucket_of = F.least(nb - 1, F.floor((pos - F.col("_cs_lo")) * nb / (F.col("_cs_hi") - F.col("_cs_lo") + 1)))
+    hot = stats.where(F.col("_cs_n") > target).withColumn("_cs_nb", F.ceil(F.col("_cs_n") * OVERSPLIT / target))
+    bucket_of = F.least(F.col("_cs_nb") - 1,
+                        F.floor((pos - F.col("_cs_lo")) * F.col("_cs_nb") / (F.col("_cs_hi") - F.col("_cs_lo") + 1)))
     if not keys:
-        # One global key: its three statistics are scalars.
+        # One global key: its statistics are three scalars.
         row = hot.first()
         if row is None:
-            return df.withColumn(CHUNK, F.lit(0).cast("long"))
-        n, lo, hi = row["_cs_n"], row["_cs_lo"], row["_cs_hi"]
-        buckets = int(-(-n * OVERSPLIT // target))
-        b = F.least(F.lit(buckets - 1), F.floor((pos - F.lit(lo)) * buckets / F.lit(hi - lo + 1)))
-        return df.withColumn(CHUNK, F.coalesce(b, F.lit(0)).cast("long"))
-    n_hot = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
-    if n_hot == 0:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
-    table = hot.select(*[F.col(k).alias(f"_cs_k{i}") for i, k in enumerate(keys)], "_cs_n", "_cs_lo", "_cs_hi")
-    if n_hot <= MAX_BROADCAST_HOT_KEYS:
-        table = F.broadcast(table)
-    cond = [df[k].eqNullSafe(table[f"_cs_k{i}"]) for i, k in enumerate(keys)]
-    joined = df.join(table, cond, "left")
-    chunk = F.when(F.col("_cs_n").isNull(), F.lit(0)).otherwise(F.coalesce(bucket_of, F.lit(0)))
-    return joined.withColumn(CHUNK, chunk.cast("long")).drop(
-        *[f"_cs_k{i}" for i in range(len(keys))], "_cs_n", "_cs_lo", "_cs_hi")
+            return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), keys, None, 1)
+        n, lo, hi, nb = row["_cs_n"], row["_cs_lo"], row["_cs_hi"], row["_cs_nb"]
+        b = F.least(F.lit(nb - 1), F.floor((pos - F.lit(lo)) * nb / F.lit(hi - lo + 1)))
+        return Chunked(df.withColumn(CHUNK, F.coalesce(b, F.lit(0)).cast("long")), keys, hot, int(nb))
+    table = hot.select(*[F.col(k).alias(f"_cs_k{i}") for i, k in enumerate(keys)], "_cs_nb", "_cs_lo", "_cs_hi")
+    sizes = table.agg(F.count(F.lit(1)).alias("n"), F.sum("_cs_nb").alias("chunks")).first()
+    if not sizes["n"]:
+        return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), keys, None, 1)
+    n_chunks = int(sizes["chunks"])
+    small = sizes["n"] <= MAX_BROADCAST_HOT_KEYS
+    joined = df.join(F.broadcast(table) if small else table,
+                     [df[k].eqNullSafe(table[f"_cs_k{i}"]) for i, k in enumerate(keys)], "left")
+    tag = F.when(F.col("_cs_nb").isNull(), F.lit(0)).otherwise(F.coalesce(bucket_of, F.lit(0)))
+    tagged = joined.withColumn(CHUNK, tag.cast("long")).drop(
+        *[f"_cs_k{i}" for i in range(len(keys))], "_cs_nb", "_cs_lo", "_cs_hi")
+    return Chunked(tagged, keys, table, n_chunks)
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                chunk_rows: int | None = None) -> DataFrame:
+    """The chunk-tagged DataFrame of :func:`chunk`."""
+    return chunk(df, keys, order, chunk_rows).df
+
+
+def _carry_join(local: DataFrame, carry: DataFrame, keys: list[str], info: Chunked) -> DataFrame:
+    """Attach the carry of earlier chunks; only hot keys' later chunks have one."""
+    side = F.broadcast(carry) if info.broadcastable else carry
+    return local.join(side, keys + [CHUNK], "left")
 
 
 def _local_window(keys, order):
@@ -112,19 +151,24 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     non-null value is null, as in SQL.
     """
     keys = list(keys)
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows)
     w = _local_window(keys, order).rowsBetween(Window.unboundedPreceding,
                                                Window.currentRow if inclusive else -1)
     kinds = {"sum": F.sum, "max": F.max, "min": F.min}
-    local = chunked
+    local = info.df
     for name, (kind, expr) in outputs.items():
         local = local.withColumn(f"_v_{name}", expr).withColumn(f"_l_{name}", kinds[kind](f"_v_{name}").over(w))
-    summary = local.groupBy(*keys, CHUNK).agg(
+    if info.hot is None:
+        return local.select(*df.columns, *[F.col(f"_l_{name}").alias(name) for name in outputs])
+    values = info.only_hot(info.df)
+    for name, (kind, expr) in outputs.items():
+        values = values.withColumn(f"_v_{name}", expr)
+    summary = values.groupBy(*keys, CHUNK).agg(
         *[kinds[kind](f"_v_{name}").alias(f"_t_{name}") for name, (kind, _) in outputs.items()])
     cw = _carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, CHUNK, *[
         kinds[kind](f"_t_{name}").over(cw).alias(f"_c_{name}") for name, (kind, _) in outputs.items()])
-    joined = local.join(carry, keys + [CHUNK], "left")
+    joined = _carry_join(local, carry, keys, info)
     for name, (kind, _) in outputs.items():
         loc, car = F.col(f"_l_{name}"), F.col(f"_c_{name}")
         if kind == "sum":
@@ -151,7 +195,8 @@ def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("forward", "backward"):
         raise ValueError("direction is 'forward' or 'backward'")
     fwd = direction == "forward"
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows)
+    chunked = info.df
     frame = ((Window.unboundedPreceding, Window.currentRow) if fwd
              else (Window.currentRow, Window.unboundedFollowing))
     w = _local_window(keys, order).rowsBetween(*frame)
@@ -161,15 +206,20 @@ def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name, expr in columns.items():
         local = local.withColumn(f"_v_{name}", expr).withColumn(
             f"_l_{name}", pick_local(f"_v_{name}", ignorenulls=True).over(w))
+    if info.hot is None:
+        return local.select(*df.columns, *[F.col(f"_l_{name}").alias(name) for name in columns])
+    values = info.only_hot(chunked)
+    for name, expr in columns.items():
+        values = values.withColumn(f"_v_{name}", expr)
     pick_edge = F.max_by if fwd else F.min_by
-    summary = local.groupBy(*keys, CHUNK).agg(*[
+    summary = values.groupBy(*keys, CHUNK).agg(*[
         pick_edge(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), ordering)).alias(f"_t_{name}")
         for name in columns])
     cframe = (Window.unboundedPreceding, -1) if fwd else (1, Window.unboundedFollowing)
     cw = _carry_window(keys).rowsBetween(*cframe)
     carry = summary.select(*keys, CHUNK, *[
         pick_local(f"_t_{name}", ignorenulls=True).over(cw).alias(f"_c_{name}") for name in columns])
-    joined = local.join(carry, keys + [CHUNK], "left")
+    joined = _carry_join(local, carry, keys, info)
     for name in columns:
         joined = joined.withColumn(name, F.coalesce(F.col(f"_l_{name}"), F.col(f"_c_{name}")))
     drop = [CHUNK] + [f"_{p}_{n}" for n in columns for p in ("v", "l", "c")]
@@ -193,22 +243,26 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows)
     w = _local_window(keys, order)
     row = F.struct(*[F.col(c).alias(c) for c in columns])
     shifted = F.lag(row, 1).over(w) if direction == "previous" else F.lead(row, 1).over(w)
-    local = chunked.withColumn("_nb_local", shifted).withColumn("_nb_row", row)
+    local = info.df.withColumn("_nb_local", shifted)
+    if info.hot is None:
+        out = local
+        for c in columns:
+            out = out.withColumn(prefix + c, F.col("_nb_local").getField(c))
+        return out.drop(CHUNK, "_nb_local")
     ordering = F.struct(*_cols(order))
     pick = F.max_by if direction == "previous" else F.min_by
-    summary = local.groupBy(*keys, CHUNK).agg(pick("_nb_row", ordering).alias("_nb_edge"))
+    summary = info.only_hot(info.df).groupBy(*keys, CHUNK).agg(pick(row, ordering).alias("_nb_edge"))
     cw = _carry_window(keys)
     carry_expr = F.lag("_nb_edge", 1).over(cw) if direction == "previous" else F.lead("_nb_edge", 1).over(cw)
     carry = summary.select(*keys, CHUNK, carry_expr.alias("_nb_carry"))
-    joined = local.join(carry, keys + [CHUNK], "left").withColumn(
-        "_nb", F.coalesce("_nb_local", "_nb_carry"))
+    joined = _carry_join(local, carry, keys, info).withColumn("_nb", F.coalesce("_nb_local", "_nb_carry"))
     for c in columns:
         joined = joined.withColumn(prefix + c, F.col("_nb").getField(c))
-    return joined.drop(CHUNK, "_nb_local", "_nb_row", "_nb_carry", "_nb")
+    return joined.drop(CHUNK, "_nb_local", "_nb_carry", "_nb")
 
 
 def dense_sequence(df: DataFrame, order: Sequence[str], name: str = "seq",
