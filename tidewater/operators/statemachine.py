@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import CHUNK, with_chunks
+from tidewater.operators.scan import CHUNK, chunk
 
 MAX_RULES = 100_000
 
@@ -50,13 +50,46 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
         trans[index[f], ev_index[e]] = index[target]
     unknown = len(ev_types)
 
-    chunked = (with_chunks(events, keys, order).repartition(*keys, CHUNK)
-                                               .sortWithinPartitions(*keys, CHUNK, *order))
+    info = chunk(events, keys, order)
+    names = F.array(*[F.lit(x) for x in states])
+    start = index[initial]
+    trans_rows = trans.tolist()
+    if info.hot is None:
+        # Every key is one chunk: run the machine once per key from the initial state.
+        parted = events.repartition(*keys).sortWithinPartitions(*keys, *order)
+        cols = events.columns
+        kpos = [cols.index(k) for k in keys]
+        epos = cols.index(event_col)
+        out_schema = events.schema.simpleString()[len("struct<"):-1] + ", _state int, valid boolean"
+
+        def single(batches):
+            last_key, cur = None, start
+            for pdf in batches:
+                st, ok = [], []
+                for rec in pdf.itertuples(index=False, name=None):
+                    key = tuple(rec[i] for i in kpos)
+                    if key != last_key:
+                        cur, last_key = start, key
+                    nxt = trans_rows[cur][ev_index.get(rec[epos], unknown)]
+                    st.append(cur)
+                    ok.append(nxt >= 0)
+                    if nxt >= 0:
+                        cur = nxt
+                out = pdf.copy()
+                out["_state"] = st
+                out["valid"] = ok
+                yield out
+
+        ran = parted.mapInPandas(single, out_schema)
+        return ran.select(*events.columns, F.element_at(names, F.col("_state") + 1).alias("state"), "valid")
+
+    chunked = info.df.repartition(*keys, CHUNK).sortWithinPartitions(*keys, CHUNK, *order)
     in_cols = chunked.columns
     key_pos = [in_cols.index(k) for k in keys] + [in_cols.index(CHUNK)]
     ev_pos = in_cols.index(event_col)
     schema = chunked.schema.simpleString()[len("struct<"):-1]
     schema += ", _before array<int>, _ok array<boolean>, _after array<int>"
+    every = list(range(n))
 
     def run(batches):
         cur = None
@@ -66,15 +99,14 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
             for rec in pdf.itertuples(index=False, name=None):
                 key = tuple(rec[i] for i in key_pos)
                 if key != last_key:
-                    cur = np.arange(n, dtype=np.int64)
+                    cur = every
                     last_key = key
                 e = ev_index.get(rec[ev_pos], unknown)
-                nxt = trans[cur, e]
-                ok = nxt >= 0
-                befores.append(cur.tolist())
-                oks.append(ok.tolist())
-                cur = np.where(ok, nxt, cur)
-                afters.append(cur.tolist())
+                nxt = [trans_rows[c][e] for c in cur]
+                befores.append(cur)
+                oks.append([x >= 0 for x in nxt])
+                cur = [x if x >= 0 else c for x, c in zip(nxt, cur)]
+                afters.append(cur)
             out = pdf.copy()
             out["_before"] = befores
             out["_ok"] = oks
@@ -83,7 +115,6 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     scanned = chunked.mapInPandas(run, schema)
     summary = scanned.groupBy(*keys, CHUNK).agg(F.max_by("_after", F.struct(*order)).alias("_exit"))
-    start = index[initial]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in events.schema.fields if f.name in keys)
 
     def stitch(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -97,7 +128,6 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     entry = summary.groupBy(*keys).applyInPandas(stitch, f"{key_schema}, {CHUNK} long, _entry int")
     joined = scanned.join(entry, keys + [CHUNK])
-    names = F.array(*[F.lit(s) for s in states])
     pick = F.col("_entry") + 1
     return joined.select(*[c for c in events.columns],
                          F.element_at(names, F.element_at("_before", pick) + 1).alias("state"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import word_tokens
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every word over all document texts (whole texts, every copy)."""
     docs = read_table(spark, root, "documents", ["text"]).where(F.col("text").isNotNull())
-    words = docs.select(F.explode(word_tokens("text")).alias("word"))
+    words = spread(docs).select(F.explode(word_tokens("text")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import spread
+
 RECORD_KEY = ["topic", "kpartition", "koffset"]
 TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
@@ -46,7 +48,7 @@ def decode_log_records(records: DataFrame) -> DataFrame:
     ev_kind = F.schema_of_variant(F.variant_get(v, "$.event", "variant"))
     type_kind = F.schema_of_variant(F.variant_get(v, "$.event.type", "variant"))
     ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    parsed = records.select(*records.columns, v.alias("_v"), kind.alias("_k"), ts_kind.alias("_tk"),
+    parsed = spread(records).select(*records.columns, v.alias("_v"), kind.alias("_k"), ts_kind.alias("_tk"),
                             ev_kind.alias("_ek"), type_kind.alias("_yk"), ts_text.alias("_ts"))
     event_time = rfc3339_to_utc(F.col("_ts"))
     parsed = parsed.withColumn("_et", F.when(F.col("_ts").rlike(TIMESTAMP_FORM), event_time))

@@ -45,3 +45,18 @@ def account_changes(spark: SparkSession, root: str, columns: list[str] | None =
     if "change_id" not in cols:
         cols = ["change_id"] + cols
     return distinct_by(read_table(spark, root, "account_changes", cols), ["change_id"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the cluster's cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many scan partitions and are returned as
+    they are; only an input with fewer partitions than the default
+    parallelism (a small file read as one split) is redistributed.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import spread
+
 # ip ident user [dd/Mon/yyyy:HH:MM:SS +hhmm] "METHOD path protocol" status bytes "referrer" "agent"
 COMBINED_LOG = (r'^(\S+) (\S+) (\S+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
                 r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"$')
@@ -23,7 +25,11 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     Returns every row with ``parsed`` (true when the whole line matches and
     its time is a real date) and the typed fields; ``request_ts`` is UTC.
     """
-    g = {i: F.regexp_extract("line", COMBINED_LOG, i) for i in range(1, 20)}
+    # One regex pass joins the 19 groups with NUL; a line whose fields hold NUL
+    # themselves falls back to extracting groups one by one.
+    parts = F.split(F.regexp_replace("line", COMBINED_LOG, "\u0000".join(f"${i}" for i in range(1, 20))), "\u0000", -1)
+    whole = F.size(parts) == 19
+    g = {i: F.when(whole, parts[i - 1]).otherwise(F.regexp_extract("line", COMBINED_LOG, i)) for i in range(1, 20)}
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), g[5])
     local = F.concat_ws("", g[6], F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), g[4], F.lit(" "),
                         g[7], F.lit(":"), g[8], F.lit(":"), g[9]).try_cast("timestamp_ntz")
@@ -31,7 +37,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
               * (g[11].try_cast("int") * 60 + g[12].try_cast("int")))
     request_ts = F.timestamp_add("MINUTE", -offset, local)
     matched = F.col("line").rlike(COMBINED_LOG)
-    out = lines.select(
+    out = spread(lines).select(
         "log_file", "line_no", "line", matched.alias("_m"),
         g[1].alias("ip"), _dash_null(g[3]).alias("user"), request_ts.alias("request_ts"),
         g[13].alias("method"), g[14].alias("path"), g[15].alias("protocol"),
