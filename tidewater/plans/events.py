@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import MICROS_PER_HOUR, bucket_start
-from tidewater.operators.sequential import KeyedProcessor, sequential_scan
 from tidewater.sources.tables import read_table
 
 
@@ -27,45 +25,32 @@ FROM events WHERE ts IS NOT NULL GROUP BY 1
 """
 
 
-class FunnelMatcher(KeyedProcessor):
-    """Greedy view -> click -> purchase matching within one hour of the view.
+def event_funnel_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, view then click then purchase within one hour, greedy from the start.
 
-    Open views wait for their first following click; the first purchase after
-    a view's click completes the earliest open view still within the hour, and
-    matching resumes after that purchase. Views more than an hour old can no
-    longer complete and are dropped, so the state stays small.
+    Each match starts at the earliest open view that completes, takes the first
+    click after it and the first purchase after that click, and matching resumes
+    after the purchase (the pattern matcher's ``past_last`` skip).
     """
+    return event_funnel_pattern_matches(spark, root)
 
-    columns = ["user_id", "view_id", "click_id", "purchase_id", "view_ts", "purchase_ts"]
-    hour = pd.Timedelta(hours=1)
-
-    def new_key(self, key):
-        self.open = []  # [view_id, view_ts, click_id or None]
 
-    def row(self, rec):
-        event_id, ts, user_id, kind = rec[0], rec[1], rec[2], rec[3]
-        hour = self.hour
-        if self.open and ts is not None:
-            self.open = [v for v in self.open if ts - v[1] <= hour]
-        if kind == "view":
-            self.open.append([event_id, ts, None])
-        elif kind == "click":
-            for v in self.open:
-                if v[2] is None:
-                    v[2] = event_id
-        elif kind == "purchase":
-            for v in self.open:
-                if v[2] is not None and ts - v[1] <= hour:
-                    self.emit(user_id, v[0], v[2], event_id, v[1], ts)
-                    self.open = []
-                    break
+def funnel_pattern():
+    """view, then click, then purchase, other events allowed between, within one hour."""
+    from tidewater.functions.time import MICROS_PER_HOUR
+    from tidewater.operators.patterns import Pattern
+    kind = F.col("event_type")
+    return (Pattern.begin("view", kind == "view").followed_by("click", kind == "click")
+                   .followed_by("purchase", kind == "purchase").within(MICROS_PER_HOUR))
 
 
-def event_funnel_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Per user, view then click then purchase within one hour, greedy from the start."""
+def event_funnel_pattern_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel of :func:`event_funnel_matches`, found by the general pattern matcher."""
+    from tidewater.operators.patterns import match_pattern
     ev = read_table(spark, root, "events", ["event_id", "ts", "user_id", "event_type"]).where(
-        F.col("ts").isNotNull() & F.col("user_id").isNotNull()
-        & F.col("event_type").isin("view", "click", "purchase"))
-    schema = ("user_id long, view_id long, click_id long, purchase_id long, view_ts timestamp_ntz, "
-              "purchase_ts timestamp_ntz")
-    return sequential_scan(ev, ["user_id"], ["ts", "event_id"], FunnelMatcher, schema)
+        F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    m = match_pattern(ev, ["user_id"], ["ts", "event_id"], "event_id", "ts", funnel_pattern())
+    return m.where(F.col("kind") == "match").select(
+        "user_id", F.col("view_ids")[0].alias("view_id"), F.col("click_ids")[0].alias("click_id"),
+        F.col("purchase_ids")[0].alias("purchase_id"), F.col("view_ts")[0].alias("view_ts"),
+        F.col("purchase_ts")[0].alias("purchase_ts"))
