@@ -291,3 +291,101 @@ def processing_time_counts(records: DataFrame, out_path: str, checkpoint: str, w
 
     return run_available(rows.writeStream.outputMode("complete").foreachBatch(write)
                              .option("checkpointLocation", checkpoint))
+
+
+# --------------------------------------------------------------------------- continuously updated top-N
+
+def hourly_top_accounts_stream(txns: DataFrame, totals_path: str, top_path: str, changelog_path: str,
+                               checkpoint: str, n: int = 5):
+    """Keep the top ``n`` accounts per one-hour window current from a transaction stream.
+
+    Per micro-batch: the changed (window, account) totals are upserted, the top
+    ``n`` is recomputed only for the windows the batch touched, and every rank
+    whose holder changed is written to ``changelog_path`` as a retraction (-1)
+    of the old row and an insertion (+1) of the new one. The top table itself is
+    upserted, so folding the changelog and reading the table agree.
+    """
+    from tidewater.operators.ranking import top_n
+    from tidewater.streaming.sources import path_exists
+    spark = txns.sparkSession
+    use_rocksdb(spark)
+    fresh = txns.select("txn_id", "account_id", "ts", "amount").dropDuplicates(["txn_id"])
+    agg = fresh.groupBy(bucket_start("ts", MICROS_PER_HOUR).alias("window_start"), "account_id").agg(
+        F.sum(cents("amount")).alias("cents"))
+    rows = agg.withColumn("window_date", F.to_date("window_start"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(batch, totals_path, ["window_start", "account_id"], "window_date")
+        # The windows of one micro-batch are few (hours of event time).
+        touched = [r[0] for r in batch.select("window_start").distinct().collect()]
+        days = sorted({w.date() for w in touched})
+        totals = spark.read.parquet(totals_path).where(F.col("window_date").isin(days)
+                                                       & F.col("window_start").isin(touched))
+        new = top_n(totals, ["window_start"], [F.col("cents").desc(), F.col("account_id").asc()], n)
+        new = new.select("window_start", F.col("rank").cast("int").alias("rank"), "account_id",
+                         from_cents("cents").alias("total_amount"), "window_date").checkpoint(eager=True)
+        if path_exists(spark, top_path):
+            old = spark.read.parquet(top_path).where(F.col("window_date").isin(days)
+                                                     & F.col("window_start").isin(touched))
+        else:
+            old = new.limit(0)
+        key = ["window_start", "rank"]
+        o = old.select(*key, F.col("account_id").alias("o_acc"), F.col("total_amount").alias("o_amt"))
+        nw = new.select(*key, F.col("account_id").alias("n_acc"), F.col("total_amount").alias("n_amt"))
+        both = o.join(nw, key, "full")
+        changed = both.where(~F.col("o_acc").eqNullSafe(F.col("n_acc")) | ~F.col("o_amt").eqNullSafe(F.col("n_amt")))
+        retract = changed.where(F.col("o_acc").isNotNull()).select(
+            *key, F.col("o_acc").alias("account_id"), F.col("o_amt").alias("total_amount"), F.lit(-1).alias("op"))
+        insert = changed.where(F.col("n_acc").isNotNull()).select(
+            *key, F.col("n_acc").alias("account_id"), F.col("n_amt").alias("total_amount"), F.lit(1).alias("op"))
+        (retract.unionByName(insert).withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite").parquet(f"{changelog_path}/batch_id={batch_id}"))
+        upsert_partitions(new, top_path, key, "window_date")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return run_available(writer)
+
+
+def fold_changelog(spark: SparkSession, changelog_path: str, columns: list[str]) -> DataFrame:
+    """Materialize a changelog of +1/-1 rows: the rows whose signed count is positive."""
+    log = spark.read.parquet(changelog_path)
+    net = log.groupBy(*columns).agg(F.sum("op").alias("_n")).where(F.col("_n") > 0)
+    return net.select(*columns)
+
+
+# --------------------------------------------------------------------------- web log files
+
+def ingest_access_logs(lines: DataFrame, requests_path: str, quarantine_path: str, checkpoint: str):
+    """Parse log lines as new files arrive: typed requests partitioned by UTC date and
+    quarantined lines, each through an exactly-once file sink (a file is read once,
+    also across restarts, by the file source's log in the checkpoint)."""
+    from tidewater.sources.weblog import REQUEST_COLUMNS, parse_access_log
+    parsed = parse_access_log(lines)
+    good = parsed.where(F.col("parsed")).select(*REQUEST_COLUMNS, F.to_date("request_ts").alias("request_date"))
+    bad = parsed.where(~F.col("parsed")).select("log_file", "line_no", "line")
+    q1 = run_available(good.writeStream.format("parquet").partitionBy("request_date")
+                           .option("path", requests_path).option("checkpointLocation", f"{checkpoint}/requests"))
+    q2 = run_available(bad.writeStream.format("parquet").option("path", quarantine_path)
+                          .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    return q1, q2
+
+
+# --------------------------------------------------------------------------- latest reading per key
+
+def latest_reading_upsert(readings: DataFrame, table_path: str, checkpoint: str, buckets: int = 64):
+    """Upsert each car's latest reading into ``table_path``; a late reading with a
+    smaller ts than the stored one does not replace it."""
+    spark = readings.sparkSession
+    cols = ["car_id", "ts", "speed_kmh", "odometer_m", "fuel_lph"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        from tidewater.streaming.sources import path_exists
+        latest = (batch.select(*cols).groupBy("car_id").agg(F.max_by(F.struct(*cols), F.col("ts")).alias("r"))
+                       .select("r.*").withColumn("bucket", F.pmod(F.xxhash64("car_id"), F.lit(buckets))))
+        if path_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).join(latest.select("car_id"), "car_id", "left_semi")
+            latest = (stored.select(*latest.columns).unionByName(latest).groupBy("car_id")
+                            .agg(F.max_by(F.struct(*latest.columns), F.col("ts")).alias("r")).select("r.*"))
+        upsert_partitions(latest, table_path, ["car_id"], "bucket")
+
+    return run_available(readings.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
