@@ -35,15 +35,15 @@ def state_machine_alerts(spark: SparkSession, root: str) -> DataFrame:
 def invalid_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Every (state, event type) pair the rules do not allow.
 
-    States come from the fixed rule table, which is size-checked and broadcast
-    to pair with the distinct event types.
+    States come from the fixed rule table; its size is checked and its state
+    names travel as a literal list that every distinct event type is paired with.
     """
     rules = machine_rules(spark, root)
     if rules.limit(MAX_RULE_ROWS + 1).count() > MAX_RULE_ROWS:
-        raise ValueError("rule table too large to broadcast")
-    states = rules.select(F.col("from_state").alias("state")).distinct()
+        raise ValueError("rule table too large to ship to every task")
+    states = sorted(r[0] for r in rules.select("from_state").distinct().collect())
     types = rules.select("event_type").unionByName(device_events(spark, root).select("event_type")).distinct()
-    pairs = types.join(F.broadcast(states), how="cross")
+    pairs = types.select(F.explode(F.array(*[F.lit(x) for x in states])).alias("state"), "event_type")
     allowed = rules.select(F.col("from_state").alias("state"), "event_type")
     return pairs.join(allowed, ["state", "event_type"], "left_anti").select("state", "event_type")
 

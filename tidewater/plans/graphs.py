@@ -81,9 +81,14 @@ def graph_metrics(spark: SparkSession, root: str) -> DataFrame:
     mi = p.groupBy("dst").count().agg(F.max("count").alias("max_in_degree"))
     md = deg.agg(F.max("degree").alias("max_degree"),
                  F.sum(F.col("degree") * (F.col("degree") - 1) / 2).cast("long").alias("n_triplets"))
-    one = n_nodes
-    for part in (edges, mo, mi, md):
-        one = one.join(part, how="cross")
+    # Each part is a one-row aggregate; stack them as (metric, value) and pivot into one row.
+    names = ["n_nodes", "n_edges", "n_self_loops", "max_out_degree", "max_in_degree", "max_degree", "n_triplets"]
+    stacked = None
+    for part in (n_nodes, edges, mo, mi, md):
+        rows = part.select(F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value"))
+                                              for c in part.columns])))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    one = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
     return one.select("n_nodes", "n_edges", F.coalesce("n_self_loops", F.lit(0)).cast("long").alias("n_self_loops"),
                       "max_out_degree", "max_in_degree", "max_degree",
                       F.coalesce("n_triplets", F.lit(0)).cast("long").alias("n_triplets"))
@@ -285,7 +290,12 @@ def triadic_census(spark: SparkSession, root: str) -> DataFrame:
     nb = dy.select(F.col("lo").alias("a"), F.col("hi").alias("b")).unionByName(
         dy.select(F.col("hi").alias("a"), F.col("lo").alias("b")))
     deg = G.degrees(nb)
-    common = G.shared_neighbour_pairs(nb).select(F.col("u").alias("lo"), F.col("v").alias("hi"), "shared")
+    # Common neighbours of a connected pair are the triangles through that edge.
+    tri = G.materialize(G.triangles(dy.select(F.col("lo").alias("a"), F.col("hi").alias("b"))))
+    common = (tri.select(F.explode(F.array(F.struct(F.col("a").alias("lo"), F.col("b").alias("hi")),
+                                           F.struct(F.col("a").alias("lo"), F.col("c").alias("hi")),
+                                           F.struct(F.col("b").alias("lo"), F.col("c").alias("hi")))).alias("e"))
+                 .groupBy(F.col("e.lo").alias("lo"), F.col("e.hi").alias("hi")).agg(F.count(F.lit(1)).alias("shared")))
     one_edge = (dy.join(common, ["lo", "hi"], "left")
                   .join(deg.select(F.col("id").alias("lo"), F.col("degree").alias("dl")), "lo")
                   .join(deg.select(F.col("id").alias("hi"), F.col("degree").alias("dh")), "hi")
@@ -309,7 +319,6 @@ def triadic_census(spark: SparkSession, root: str) -> DataFrame:
             ("021D", c2("o")), ("021U", c2("i")), ("021C", F.col("o") * F.col("i")),
             ("111D", F.col("m") * F.col("i")), ("111U", F.col("m") * F.col("o")), ("201", c2("m"))]])))
     # triangles with their three dyad kinds
-    tri = G.triangles(dy.select(F.col("lo").alias("a"), F.col("hi").alias("b")))
     k = dy.select("lo", "hi", "kind")
     tri = (tri.join(k.select(F.col("lo").alias("a"), F.col("hi").alias("b"), F.col("kind").alias("ab")), ["a", "b"])
               .join(k.select(F.col("lo").alias("a"), F.col("hi").alias("c"), F.col("kind").alias("ac")), ["a", "c"])
