@@ -359,10 +359,9 @@ def ingest_access_logs(lines: DataFrame, requests_path: str, quarantine_path: st
     """Parse log lines as new files arrive: typed requests partitioned by UTC date and
     quarantined lines, each through an exactly-once file sink (a file is read once,
     also across restarts, by the file source's log in the checkpoint)."""
-    from tidewater.sources.weblog import REQUEST_COLUMNS, parse_access_log
-    parsed = parse_access_log(lines)
-    good = parsed.where(F.col("parsed")).select(*REQUEST_COLUMNS, F.to_date("request_ts").alias("request_date"))
-    bad = parsed.where(~F.col("parsed")).select("log_file", "line_no", "line")
+    from tidewater.sources.weblog import parsed_requests, unparsed_lines
+    good = parsed_requests(lines).withColumn("request_date", F.to_date("request_ts"))
+    bad = unparsed_lines(lines)
     q1 = run_available(good.writeStream.format("parquet").partitionBy("request_date")
                            .option("path", requests_path).option("checkpointLocation", f"{checkpoint}/requests"))
     q2 = run_available(bad.writeStream.format("parquet").option("path", quarantine_path)
