@@ -34,35 +34,41 @@ def rfc3339_to_utc(text: Column) -> Column:
     return F.timestamp_add("MINUTE", -minutes, local)
 
 
+def _decoded(v: Column) -> Column:
+    """Reason and typed fields of one parsed JSON value, as a struct."""
+    def with_time(ts_text):
+        event_time = F.when(ts_text.rlike(TIMESTAMP_FORM), rfc3339_to_utc(ts_text))
+        reason = (F.when(F.schema_of_variant(v).isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), "not_json")
+                   .when(F.coalesce(F.schema_of_variant(F.variant_get(v, "$.timestamp", "variant")), F.lit(""))
+                         != "STRING", "no_timestamp")
+                   .when(event_time.isNull(), "bad_timestamp")
+                   .when(~F.coalesce(F.schema_of_variant(F.variant_get(v, "$.event", "variant")), F.lit(""))
+                         .startswith("OBJECT")
+                         | (F.coalesce(F.schema_of_variant(F.variant_get(v, "$.event.type", "variant")), F.lit(""))
+                            != "STRING"), "no_event_type"))
+        return F.struct(reason.alias("reason"), event_time.alias("event_time"),
+                        F.try_variant_get(v, "$.user", "string").alias("user"),
+                        F.try_variant_get(v, "$.event.type", "string").alias("event_type"),
+                        F.try_variant_get(v, "$.event.message", "string").alias("message"))
+    return F.transform(F.array(F.try_variant_get(v, "$.timestamp", "string")), with_time)[0]
+
+
 def decode_log_records(records: DataFrame) -> DataFrame:
     """Classify and decode every record.
 
     Adds ``reason`` (null for a valid record, else the first failing check of
     :data:`REASONS`) and the typed fields ``event_time``, ``user``,
-    ``event_type`` and ``message``.
+    ``event_type`` and ``message``. The JSON text is parsed once per record:
+    the parsed value is bound to a lambda variable, so filters that Spark
+    pushes below this projection do not multiply the parsing.
     """
     text = F.when(F.is_valid_utf8("msg_value"), F.col("msg_value").cast("string"))
-    v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    ts_kind = F.schema_of_variant(F.variant_get(v, "$.timestamp", "variant"))
-    ev_kind = F.schema_of_variant(F.variant_get(v, "$.event", "variant"))
-    type_kind = F.schema_of_variant(F.variant_get(v, "$.event.type", "variant"))
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    parsed = spread(records).select(*records.columns, v.alias("_v"), kind.alias("_k"), ts_kind.alias("_tk"),
-                            ev_kind.alias("_ek"), type_kind.alias("_yk"), ts_text.alias("_ts"))
-    event_time = rfc3339_to_utc(F.col("_ts"))
-    parsed = parsed.withColumn("_et", F.when(F.col("_ts").rlike(TIMESTAMP_FORM), event_time))
-    reason = (F.when(F.col("msg_value").isNull(), "null_value")
-               .when(F.col("_k").isNull() | ~F.col("_k").startswith("OBJECT"), "not_json")
-               .when(F.coalesce(F.col("_tk"), F.lit("")) != "STRING", "no_timestamp")
-               .when(F.col("_et").isNull(), "bad_timestamp")
-               .when(~F.coalesce(F.col("_ek"), F.lit("")).startswith("OBJECT")
-                     | (F.coalesce(F.col("_yk"), F.lit("")) != "STRING"), "no_event_type"))
-    return parsed.select(
-        *records.columns, reason.alias("reason"), F.col("_et").alias("event_time"),
-        F.try_variant_get("_v", "$.user", "string").alias("user"),
-        F.try_variant_get("_v", "$.event.type", "string").alias("event_type"),
-        F.try_variant_get("_v", "$.event.message", "string").alias("message"))
+    decoded = F.transform(F.array(F.try_parse_json(text)), _decoded)
+    # Unpacking the one-element array as generated rows keeps later filters on the
+    # decoded fields above the decoding, so each record is decoded exactly once.
+    d = spread(records).select(*records.columns, F.inline(decoded))
+    reason = F.when(F.col("msg_value").isNull(), "null_value").otherwise(F.col("reason"))
+    return d.withColumn("reason", reason)
 
 
 def valid_log_events(records: DataFrame) -> DataFrame:
