@@ -128,18 +128,19 @@ SELECT src, dst FROM p WHERE src NOT IN (SELECT a FROM h) AND dst NOT IN (SELECT
 """
 
 
-def _pair_counts(spark, root):
+def _links_and_reverses(spark, root):
     links = read_table(spark, root, "links", ["src", "dst"])
-    return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
+    return links, links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
 def mutual_links(spark: SparkSession, root: str) -> DataFrame:
-    """Bag intersection of the links with their reverses: min(m, n) copies of each pair."""
-    c = _pair_counts(spark, root)
-    rev = c.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("m").alias("n"))
-    j = c.join(rev, ["src", "dst"])
-    return j.select("src", "dst", F.explode(F.array_repeat(F.lit(0), F.least("m", "n").cast("int"))).alias("_")
-                    ).drop("_")
+    """Bag intersection of the links with their reverses: min(m, n) copies of each pair.
+
+    ``intersectAll`` is planned as a count per distinct pair on each side
+    (combined map-side) and a generate step that replicates the kept rows.
+    """
+    links, reverses = _links_and_reverses(spark, root)
+    return links.intersectAll(reverses)
 
 
 MUTUAL_LINKS_SQL = """
@@ -150,11 +151,8 @@ SELECT x.src, x.dst FROM c x JOIN c y ON x.src = y.dst AND x.dst = y.src, range(
 
 def one_way_links(spark: SparkSession, root: str) -> DataFrame:
     """Bag difference of the links minus their reverses: max(m - n, 0) copies of each pair."""
-    c = _pair_counts(spark, root)
-    rev = c.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("m").alias("n"))
-    j = c.join(rev, ["src", "dst"], "left").withColumn("k", F.col("m") - F.coalesce("n", F.lit(0)))
-    j = j.where(F.col("k") > 0)
-    return j.select("src", "dst", F.explode(F.array_repeat(F.lit(0), F.col("k").cast("int"))).alias("_")).drop("_")
+    links, reverses = _links_and_reverses(spark, root)
+    return links.exceptAll(reverses)
 
 
 ONE_WAY_LINKS_SQL = """
