@@ -79,7 +79,8 @@ class Chunked:
 MAX_BROADCAST_CHUNKS = 1_000_000
 
 
-def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int | None = None) -> Chunked:
+def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int | None = None,
+          stats_from: DataFrame | None = None) -> Chunked:
     """Tag each row with a chunk number that is contiguous in ``order`` within its key.
 
     Keys with at most ``chunk_rows`` rows form one chunk. A larger key is cut
@@ -87,12 +88,17 @@ def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows:
     times as many as its row count needs). The chunk is a pure function of the
     row and of per-key statistics, so every use of it agrees, also on retries.
     One aggregate pass finds the hot keys; only their statistics are kept.
+    ``stats_from`` (rows with the same keys and first order column, such as the
+    input of an earlier scan in a chain) supplies the statistics instead of
+    ``df``, so chained scans agree on chunks and do not recompute each other.
     """
     keys = list(keys)
     target = chunk_rows or rows_per_chunk(df)
     pos = _position(df, order[0])
-    stats = (df.groupBy(*keys) if keys else df.groupBy()).agg(
-        F.count(F.lit(1)).alias("_cs_n"), F.min(pos).alias("_cs_lo"), F.max(pos).alias("_cs_hi"))
+    source = stats_from if stats_from is not None else df
+    spos = _position(source, order[0])
+    stats = (source.groupBy(*keys) if keys else source.groupBy()).agg(
+        F.count(F.lit(1)).alias("_cs_n"), F.min(spos).alias("_cs_lo"), F.max(spos).alias("_cs_hi"))
     hot = stats.where(F.col("_cs_n") > target).withColumn("_cs_nb", F.ceil(F.col("_cs_n") * OVERSPLIT / target))
     bucket_of = F.least(F.col("_cs_nb") - 1,
                         F.floor((pos - F.col("_cs_lo")) * F.col("_cs_nb") / (F.col("_cs_hi") - F.col("_cs_lo") + 1)))
@@ -141,7 +147,8 @@ def _carry_window(keys):
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       outputs: dict[str, tuple[str, Column]],
-                      chunk_rows: int | None = None, inclusive: bool = True) -> DataFrame:
+                      chunk_rows: int | None = None, inclusive: bool = True,
+                      stats_from: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
     With ``inclusive=False`` a row's value covers only the rows strictly before it.
@@ -151,7 +158,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     non-null value is null, as in SQL.
     """
     keys = list(keys)
-    info = chunk(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows, stats_from)
     w = _local_window(keys, order).rowsBetween(Window.unboundedPreceding,
                                                Window.currentRow if inclusive else -1)
     kinds = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -184,7 +191,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
          columns: dict[str, Column], direction: str = "forward",
-         chunk_rows: int | None = None) -> DataFrame:
+         chunk_rows: int | None = None, stats_from: DataFrame | None = None) -> DataFrame:
     """Add, per output name, the nearest non-null value of its expression.
 
     ``forward`` takes the last non-null value at or before each row, ``backward``
@@ -195,7 +202,7 @@ def fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("forward", "backward"):
         raise ValueError("direction is 'forward' or 'backward'")
     fwd = direction == "forward"
-    info = chunk(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows, stats_from)
     chunked = info.df
     frame = ((Window.unboundedPreceding, Window.currentRow) if fwd
              else (Window.currentRow, Window.unboundedFollowing))
@@ -233,7 +240,7 @@ def fill_forward(df, keys, order, columns, chunk_rows=None) -> DataFrame:
 
 def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               columns: Sequence[str], direction: str = "previous", prefix: str | None = None,
-              chunk_rows: int | None = None) -> DataFrame:
+              chunk_rows: int | None = None, stats_from: DataFrame | None = None) -> DataFrame:
     """Add the values of ``columns`` from the previous (or next) row of the same key.
 
     Output columns are ``prefix + column`` (default ``prev_`` or ``next_``); they
@@ -243,7 +250,7 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     prefix = prefix if prefix is not None else ("prev_" if direction == "previous" else "next_")
-    info = chunk(df, keys, order, chunk_rows)
+    info = chunk(df, keys, order, chunk_rows, stats_from)
     w = _local_window(keys, order)
     row = F.struct(*[F.col(c).alias(c) for c in columns])
     shifted = F.lag(row, 1).over(w) if direction == "previous" else F.lead(row, 1).over(w)

@@ -33,7 +33,7 @@ def car_trip_sessions(spark: SparkSession, root: str) -> DataFrame:
     prev = neighbour(r, ["car_id"], ["ts"], ["ts"], "previous")
     new_trip = (F.col("prev_ts").isNull() | (epoch_micros("ts") - epoch_micros("prev_ts") > 10 * MICROS_PER_MINUTE))
     trip = running_aggregate(prev.withColumn("_new", new_trip.cast("long")), ["car_id"], ["ts"],
-                             {"_trip": ("sum", F.col("_new"))})
+                             {"_trip": ("sum", F.col("_new"))}, stats_from=r)
     out = trip.groupBy("car_id", "_trip").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("n_readings"),
         F.max("speed_kmh").alias("max_speed"), (F.max("odometer_m") - F.min("odometer_m")).alias("distance_m"))

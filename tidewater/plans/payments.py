@@ -274,8 +274,8 @@ def account_ttl_counts(spark: SparkSession, root: str) -> DataFrame:
     restart = (F.col("prev_ts").isNull()
                | (epoch_micros("ts") - epoch_micros("prev_ts") > 24 * MICROS_PER_HOUR))
     g = g.withColumn("_restart", restart)
-    n = running_aggregate(g, ["account_id"], ORDER, {"_n": ("sum", F.lit(1).cast("long"))})
-    f = fill(n, ["account_id"], ORDER, {"_life_start": F.when(F.col("_restart"), F.col("_n"))})
+    n = running_aggregate(g, ["account_id"], ORDER, {"_n": ("sum", F.lit(1).cast("long"))}, stats_from=t)
+    f = fill(n, ["account_id"], ORDER, {"_life_start": F.when(F.col("_restart"), F.col("_n"))}, stats_from=t)
     return f.select("txn_id", "account_id", "ts", (F.col("_n") - F.col("_life_start") + 1).alias("count_in_life"))
 
 
@@ -516,7 +516,7 @@ def dynamic_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = t.withColumn("_end", add_micros("ts", gap))
     ends = running_aggregate(t, ["account_id"], ORDER, {"_open_until": ("max", F.col("_end"))}, inclusive=False)
     ends = ends.withColumn("_new", (F.col("_open_until").isNull() | (F.col("ts") > F.col("_open_until"))).cast("long"))
-    sid = running_aggregate(ends, ["account_id"], ORDER, {"_session": ("sum", F.col("_new"))})
+    sid = running_aggregate(ends, ["account_id"], ORDER, {"_session": ("sum", F.col("_new"))}, stats_from=t)
     out = sid.groupBy("account_id", "_session").agg(
         F.min("ts").alias("session_start"), F.max("_end").alias("session_end"), F.count(F.lit(1)).alias("n_txns"),
         exact_sum("amount").alias("total_amount"))

@@ -89,7 +89,7 @@ def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
     start = (F.col("prev_request_ts").isNull()
              | (epoch_micros("request_ts") - epoch_micros("prev_request_ts") > 30 * MICROS_PER_MINUTE))
     sid = running_aggregate(prev.withColumn("_start", start.cast("long")), ["ip"], order,
-                            {"_session": ("sum", F.col("_start"))})
+                            {"_session": ("sum", F.col("_start"))}, stats_from=req)
     out = sid.groupBy("ip", "_session").agg(
         F.min("request_ts").alias("session_start"), F.max("request_ts").alias("_last"),
         F.count(F.lit(1)).alias("n_requests"), F.count_distinct(page_of()).alias("n_pages"))
