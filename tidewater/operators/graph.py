@@ -99,21 +99,33 @@ def shared_neighbour_pairs(neighbours: DataFrame, weight_col: str | None = None)
 
 # --------------------------------------------------------------------------- iterative algorithms
 
-def connected_components(vertex_ids: DataFrame, neighbours: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``(id, component)``: the smallest id reachable ignoring direction (min-label propagation)."""
-    labels = materialize(vertex_ids.select("id", F.col("id").alias("component")))
-    for _ in range(max_rounds):
-        cand = (neighbours.join(labels.withColumnRenamed("id", "b"), "b")
-                          .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("_m")))
-        new = (labels.join(cand, "id", "left")
-                     .select("id", F.least("component", "_m").alias("component"),
-                             (F.col("_m") < F.col("component")).alias("_changed")))
-        new = materialize(new)
-        changed = new.where(F.col("_changed")).limit(1).count() > 0
-        labels = new.drop("_changed")
-        if not changed:
+def connected_components(vertex_ids: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id reachable ignoring direction.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014): every
+    vertex hands its larger, then its smaller neighbours over to its least one. The
+    edges turn into one star per component after a number of rounds that grows with
+    the logarithm of the component's size, not with its diameter. ``neighbours``
+    holds each edge ``(a, b)`` in one or both directions.
+    """
+    edges = materialize(neighbours.where(F.col("a") != F.col("b"))
+                                  .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    seen = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels
+        seen = state
+        both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).unionByName(
+            edges.select(F.col("low").alias("u"), F.col("high").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("high"), F.col("m").alias("low")).distinct()
+        root = large.groupBy("high").agg(F.min("low").alias("m"))
+        small = large.join(root, "high").select(F.when(F.col("low") == F.col("m"), F.col("high")).otherwise(F.col("low")).alias("high"),
+                                                F.col("m").alias("low"))
+        edges = materialize(small.distinct())
+    return (vertex_ids.select("id").join(edges.withColumnRenamed("high", "id"), "id", "left")
+                      .select("id", F.coalesce("low", "id").alias("component")))
 
 
 def shortest_paths(vertex_ids: DataFrame, weighted: DataFrame, source: int,
