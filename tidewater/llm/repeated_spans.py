@@ -30,12 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import documents
+from tidewater.llm.shared import BITMAP_BITS, documents, in_bitmap, key_bitmap
 from tidewater.llm.wordhash import RunHash, TextBlock, mix, text_blocks
 
 WINDOW = 35
 ANCHOR_WORDS = 8
-BITMAP_BITS = 1 << 27
 
 
 def _paths(block: TextBlock, window: int, k: int):
@@ -82,9 +81,9 @@ def _edge_rows(batches: Iterator[pa.RecordBatch], window: int, k: int, repeated,
         ids, copies = batch.column(1), batch.column(2)
         for block in text_blocks(batch.column(0)):
             anchor, start, n, runs = _paths(block, window, k)
-            seen = _has(repeated.value, anchor)
+            seen = in_bitmap(repeated.value, anchor)
             anchor, start, n = anchor[seen], start[seen], n[seen]
-            split = _has(branching.value, anchor)
+            split = in_bitmap(branching.value, anchor)
             each = np.where(split, n, 1)
             first = np.repeat(np.cumsum(each) - each, each)
             begin = np.repeat(start, each) + np.arange(len(first)) - first
@@ -97,23 +96,6 @@ def _edge_rows(batches: Iterator[pa.RecordBatch], window: int, k: int, repeated,
                 "start": (begin - block.text_words[text]).astype(np.int32), "words": words.astype(np.int32)})
 
 
-def _has(bitmap: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    bit = anchor & np.uint64(len(bitmap) * 8 - 1)
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _bitmap(anchors: DataFrame, bits: int) -> np.ndarray:
-    """The anchors as a bitmap of fixed size, put together from aggregated pieces."""
-    bit = F.col("anchor").bitwiseAND(bits - 1)
-    pieces = (anchors.select(F.floor(bit / 32768).alias("piece"), (bit % 32768).alias("bit"))
-              .groupBy("piece").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")))
-    bitmap = np.zeros(bits // 8, dtype=np.uint8)
-    for row in pieces.toLocalIterator():
-        at = row["piece"] * 4096
-        bitmap[at:at + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bitmap
-
-
 def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS,
                     bitmap_bits: int = BITMAP_BITS) -> DataFrame:
     """Word ranges covered by repeated windows: doc_id, copy, ranges (array of start and number of words).
@@ -127,8 +109,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor_words: int = A
                .groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
                .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
     both = anchors.persist()
-    repeated = spark.sparkContext.broadcast(_bitmap(both, bitmap_bits))
-    branching = spark.sparkContext.broadcast(_bitmap(both.where("branches"), bitmap_bits))
+    repeated = spark.sparkContext.broadcast(key_bitmap(both, "anchor", bitmap_bits))
+    branching = spark.sparkContext.broadcast(key_bitmap(both.where("branches"), "anchor", bitmap_bits))
     both.unpersist()
     edges = texts.mapInArrow(
         partial(_edge_rows, window=window, k=anchor_words, repeated=repeated, branching=branching),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_dir
 from tidewater.sources.tables import read_table
 
+BITMAP_BITS = 1 << 27
 WHITE_SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,3 +37,25 @@ def ascii_lower(text: Column) -> Column:
 def bound(value: Column, use) -> Column:
     """use(value), with value computed once per row even where use repeats it in a lambda."""
     return F.transform(F.array(value), use)[0]
+
+
+def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
+    """The hashed keys of a column as a bitmap of ``bits`` bits, a size that no input changes.
+
+    Tasks use it to leave rows out early; a key that shares its bit with another passes too,
+    so an exact join has to follow.
+    """
+    bit = F.col(column).bitwiseAND(bits - 1)
+    pieces = (keys.select(F.floor(bit / 32768).alias("piece"), (bit % 32768).alias("bit"))
+              .groupBy("piece").agg(F.expr("bitmap_construct_agg(bit)").alias("bits")))
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
+    for row in pieces.toLocalIterator():
+        at = row["piece"] * 4096
+        bitmap[at:at + 4096] = np.frombuffer(row["bits"], dtype=np.uint8)[:len(bitmap) - at]
+    return bitmap
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the unsigned 64-bit keys may be among those of the bitmap."""
+    bit = keys & np.uint64(len(bitmap) * 8 - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
