@@ -56,6 +56,11 @@ class RunHash:
         return mix((self.sums[end] - self.sums[start]) * unshift[start])
 
 
+def byte_hash(data: np.ndarray) -> RunHash:
+    """Hashes of runs of bytes."""
+    return RunHash(_BYTE_VALUES[data])
+
+
 @dataclass
 class TextBlock:
     """Some consecutive texts: their bytes, and where each text and each word lies."""
@@ -76,7 +81,7 @@ class TextBlock:
         self.text_words = np.searchsorted(self.word_start, self.text_offsets)
 
     def word_hashes(self) -> np.ndarray:
-        return RunHash(_BYTE_VALUES[self.data])(self.word_start, self.word_end)
+        return byte_hash(self.data)(self.word_start, self.word_end)
 
 
 def text_blocks(column: pa.Array, lower_case: bool = False) -> Iterator[TextBlock]:
