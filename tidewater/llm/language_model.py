@@ -1,8 +1,8 @@
 """Log probabilities of texts under a byte model that mixes hashed-context bit predictors.
 
-Each byte is predicted bit by bit. Six predictors hold how often a bit was set after a
-context, in tables of fixed size that hashed contexts share: five contexts are the last
-bytes, up to six of them, and one is the word so far, up to seven bytes. A logistic mixer adds up the predictions with weights that a gate
+Each byte is predicted bit by bit. Five predictors hold how often a bit was set after a
+context, in tables of fixed size that hashed contexts share: the last one, two, three and five bytes, and the word so far, up
+to five bytes. A logistic mixer adds up the predictions with weights that a gate
 chooses by the bit's place and by how many contexts are known. The mixer learns online:
 tasks update their copies text block by text block and the copies are averaged. At last,
 a table corrects the mixed probability to what was really seen at that level.
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import documents, stored
 from tidewater.llm.wordhash import TextBlock, mix, text_blocks
 
-HISTORY = 7
-LENGTHS = (1, 2, 3, 4, 6)
+HISTORY = 5
+LENGTHS = (1, 2, 3, 5)
 PREDICTORS = len(LENGTHS) + 1
 SLOT_BITS = 22
 COMMON_WORDS = 1 << 20
@@ -40,13 +40,13 @@ _HELD_KEYS = 3_000_000
 # ------------------------------------------------------------------ counts
 
 def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the block's texts and their ends, with the seven bytes before it, and the text it is from."""
+    """Each byte of the block's texts and their ends, with the five bytes before it, and the text it is from."""
     offsets = block.text_offsets
     data = np.insert(block.data, np.repeat(offsets, HISTORY), _BORDER).astype(np.uint64)
     n = np.diff(offsets) + 1
     text = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(text)) + HISTORY + text * (HISTORY - 1)
-    gram = data[at]
+    gram = data[at] | np.uint64(1 << 63)
     for i in range(1, HISTORY + 1):
         gram |= data[at - i] << np.uint64(8 * i)
     return gram, text
@@ -87,7 +87,7 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slots(gram: np.ndarray, slot_bits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Bit place, predictor, table slot and the bit itself, for each bit of each gram's last byte."""
     byte = gram & np.uint64(255)
-    before = gram >> np.uint64(8)
+    before = (gram >> np.uint64(8)) & np.uint64((1 << 8 * HISTORY) - 1)
     contexts = [mix((before & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) for n in LENGTHS]
     word, inside = np.zeros_like(gram), np.ones(len(gram), dtype=bool)
     for i in range(HISTORY):
@@ -210,18 +210,39 @@ class WordBase:
         return np.log10((count + 0.1) / (self.n_tokens + 0.1 * (self.n_distinct + 1)))
 
 
+class GramCosts:
+    """log10 probabilities of grams; those computed last are kept in a table of fixed size."""
+
+    def __init__(self, mixer: Mixer, odds: np.ndarray, slot_bits: int, kept_bits: int = 22):
+        self.mixer, self.odds, self.slot_bits, self.shift = mixer, odds, slot_bits, np.uint64(64 - kept_bits)
+        self.grams = np.zeros(1 << kept_bits, dtype=np.uint64)  # no gram is zero: the top bit is set in all
+        self.costs = np.zeros(1 << kept_bits, dtype=np.float64)
+
+    def __call__(self, gram: np.ndarray) -> np.ndarray:
+        slot = (mix(gram) >> self.shift).astype(np.int64)
+        cost = self.costs[slot]
+        new = np.flatnonzero(self.grams[slot] != gram)
+        cost[new] = self._compute(gram[new])
+        self.grams[slot[new]], self.costs[slot[new]] = gram[new], cost[new]
+        return cost
+
+    def _compute(self, gram: np.ndarray) -> np.ndarray:
+        cost = np.zeros(len(gram))
+        for place, x, gate, bit in _inputs(gram, self.odds, self.slot_bits):
+            p = _corrected((self.mixer.weights[gate] * x).sum(axis=1), self.mixer.correction[place])
+            cost += np.log10(np.where(bit == 1, p, 1 - p))
+        return cost
+
+
 def _score_rows(batches: Iterator[pa.RecordBatch], odds, base, mixer: Mixer, slot_bits: int) -> Iterator[pa.RecordBatch]:
     common: WordBase = base.value
+    costs = GramCosts(mixer, odds.value, slot_bits)
     for batch in batches:
         for block in text_blocks(batch.column(0), lower_case=True):
             n_texts = len(block.text_offsets) - 1
             gram, text = _grams(block)
             code, gram = pd.factorize(gram)
-            cost = np.zeros(len(gram))
-            for place, x, gate, bit in _inputs(gram, odds.value, slot_bits):
-                p = _corrected((mixer.weights[gate] * x).sum(axis=1), mixer.correction[place])
-                cost += np.log10(np.where(bit == 1, p, 1 - p))
-
+            cost = costs(gram)
             block.find_words()
             n_words = np.diff(block.text_words)
             of = np.repeat(np.arange(n_texts), n_words)
