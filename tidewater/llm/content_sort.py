@@ -29,7 +29,7 @@ def _splitters(places: DataFrame, ranges: int) -> list[str]:
     """Range borders from a sample whose size depends on the number of ranges alone."""
     rows = places.count()
     wanted = ranges * SAMPLES_PER_RANGE
-    sample = [r[0] for r in places.sample(min(1.0, wanted / max(rows, 1)), seed=1).sort("place").collect()]
+    sample = sorted(r[0] for r in places.sample(min(1.0, wanted / max(rows, 1)), seed=1).collect())
     return sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
 
 
