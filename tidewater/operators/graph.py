@@ -129,7 +129,7 @@ def connected_components(vertex_ids: DataFrame, neighbours: DataFrame) -> DataFr
 
 
 def shortest_paths(vertex_ids: DataFrame, weighted: DataFrame, source: int,
-                   seed: DataFrame | None = None, max_rounds: int = 100_000) -> DataFrame:
+                   seed: DataFrame | None = None) -> DataFrame:
     """``(id, distance)`` of least total weight from ``source`` (Bellman-Ford on a frontier).
 
     Only vertices whose distance improved in a round relax their out-edges in
@@ -141,7 +141,7 @@ def shortest_paths(vertex_ids: DataFrame, weighted: DataFrame, source: int,
         [(int(source), 0.0)], "id long, distance double")
     dist = materialize(start)
     frontier = dist
-    for _ in range(max_rounds):
+    while True:
         cand = (frontier.join(weighted.withColumnRenamed("src", "id"), "id")
                         .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("distance") + F.col("weight")).alias("_d")))
         better = (cand.join(dist, "id", "left")
@@ -157,11 +157,11 @@ def shortest_paths(vertex_ids: DataFrame, weighted: DataFrame, source: int,
                       .select("id", F.coalesce("distance", F.lit(MAX_DOUBLE)).alias("distance")))
 
 
-def reachable(start: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Vertices ``(id)`` reachable from the ids in ``start`` over directed ``edges``."""
     seen = materialize(start.select("id").distinct())
     frontier = seen
-    for _ in range(max_rounds):
+    while True:
         nxt = (frontier.join(edges.withColumnRenamed("src", "id"), "id")
                        .select(F.col("dst").alias("id")).distinct().join(seen, "id", "left_anti"))
         nxt = materialize(nxt)
@@ -172,12 +172,12 @@ def reachable(start: DataFrame, edges: DataFrame, max_rounds: int = 100_000) ->
     return seen
 
 
-def transitive_closure(pairs: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def transitive_closure(pairs: DataFrame) -> DataFrame:
     """All ``(src, dst)`` joined by a directed path of one or more pairs (semi-naive)."""
     edges = materialize(pairs.select("src", "dst").distinct())
     closure = edges
     delta = edges
-    for _ in range(max_rounds):
+    while True:
         step = (delta.select("src", F.col("dst").alias("mid"))
                      .join(edges.select(F.col("src").alias("mid"), F.col("dst").alias("far")), "mid")
                      .select("src", F.col("far").alias("dst")).distinct()

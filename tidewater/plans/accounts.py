@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import trimmed
 from tidewater.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, add_micros, bucket_start
 from tidewater.operators.ranking import extreme_row
 from tidewater.operators.scan import neighbour
@@ -196,7 +197,7 @@ def convert_to_usd(txns: DataFrame, rates: DataFrame) -> DataFrame:
     rate's validity interval, so the large side is never shuffled; a larger one
     goes through the shuffle-based as-of join.
     """
-    t = txns.withColumn("code", F.upper(F.trim(F.col("currency"))))
+    t = txns.withColumn("code", F.upper(trimmed("currency")))
     small = rates.limit(BROADCAST_RATE_ROWS + 1).count() <= BROADCAST_RATE_ROWS
     if small:
         w = Window.partitionBy("currency").orderBy("rate_ts")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import trimmed
 from tidewater.functions.money import cents, exact_sum, from_cents
 from tidewater.functions.time import (MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND,
                                       add_micros, bucket_start, epoch_micros, seconds_between)
@@ -24,7 +25,7 @@ TXN_COLUMNS = ["txn_id", "account_id", "ts", "amount", "currency", "merchant", "
 
 def currency_code(col="currency"):
     """Currency as an ISO code: white space trimmed, upper-cased; null stays null."""
-    return F.upper(F.trim(F.col(col)))
+    return F.upper(trimmed(col))
 
 
 # --------------------------------------------------------------------------- dedup
@@ -468,7 +469,7 @@ def export_partitioned(df: DataFrame, path: str) -> None:
     Dynamic overwrite replaces only the partitions present in ``df``; a null or
     empty code goes to the default partition.
     """
-    code = F.upper(F.trim(F.col("currency")))
+    code = F.upper(trimmed("currency"))
     out = (df.withColumn("day", F.to_date("ts"))
              .withColumn("currency_part", F.when(code == "", F.lit(None)).otherwise(code)))
     (out.repartition("day", "currency_part").write.mode("overwrite")

@@ -15,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import spread
-
 RECORD_KEY = ["topic", "kpartition", "koffset"]
-TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Quarantine reasons, in the order they are tested.
 REASONS = ["null_value", "not_json", "no_timestamp", "bad_timestamp", "no_event_type"]
@@ -53,6 +51,18 @@ def _decoded(v: Column) -> Column:
     return F.transform(F.array(F.try_variant_get(v, "$.timestamp", "string")), with_time)[0]
 
 
+def _parsed(text: Column) -> Column:
+    """The one JSON value that the whole text holds, else null.
+
+    The parser ignores what follows a value. As the only item of a list, a value with
+    anything behind it is an error; a text that closes the list itself fails as a field.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.transform(F.array(item), lambda v: F.when(
+        F.variant_get(v, "$[1]", "variant").isNull() & alone, F.variant_get(v, "$[0]", "variant")))[0]
+
+
 def decode_log_records(records: DataFrame) -> DataFrame:
     """Classify and decode every record.
 
@@ -63,10 +73,10 @@ def decode_log_records(records: DataFrame) -> DataFrame:
     pushes below this projection do not multiply the parsing.
     """
     text = F.when(F.is_valid_utf8("msg_value"), F.col("msg_value").cast("string"))
-    decoded = F.transform(F.array(F.try_parse_json(text)), _decoded)
+    decoded = F.transform(F.array(_parsed(text)), _decoded)
     # Unpacking the one-element array as generated rows keeps later filters on the
     # decoded fields above the decoding, so each record is decoded exactly once.
-    d = spread(records).select(*records.columns, F.inline(decoded))
+    d = records.select(*records.columns, F.inline(decoded))
     reason = F.when(F.col("msg_value").isNull(), "null_value").otherwise(F.col("reason"))
     return d.withColumn("reason", reason)
 

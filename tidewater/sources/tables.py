@@ -21,42 +21,22 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df
 
 
-def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key where rows equal in ``keys`` are whole copies (re-deliveries).
+def transactions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """card_txns with re-delivered copies removed (one row per txn_id).
 
-    ``dropDuplicates`` becomes a hash aggregate with a map-side combine, so
-    copies collapse before the shuffle; the shuffle key is near-unique.
+    A copy repeats the whole row, so distinct rows are distinct transactions, and
+    filters on any column still reach the Parquet scan.
     """
-    return df.dropDuplicates(keys)
-
-
-def transactions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """card_txns with re-delivered copies removed (one row per txn_id)."""
     cols = columns or ["txn_id", "account_id", "ts", "amount", "currency", "merchant", "channel", "ingest_ts"]
     if "txn_id" not in cols:
         cols = ["txn_id"] + cols
-    return distinct_by(read_table(spark, root, "card_txns", cols), ["txn_id"])
+    return read_table(spark, root, "card_txns", cols).distinct()
 
 
 def account_changes(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    """account_changes with copies removed (one row per change_id)."""
+    """account_changes with whole-row copies removed (one row per change_id)."""
     cols = columns or ["change_id", "account_id", "op", "changed_at", "owner_name", "email",
                        "tier", "credit_limit", "country"]
     if "change_id" not in cols:
         cols = ["change_id"] + cols
-    return distinct_by(read_table(spark, root, "account_changes", cols), ["change_id"])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster's cores before CPU-heavy per-row work.
-
-    Large inputs already arrive in many scan partitions and are returned as
-    they are; only an input with fewer partitions than the default
-    parallelism (a small file read as one split) is redistributed.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return read_table(spark, root, "account_changes", cols).distinct()

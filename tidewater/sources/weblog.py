@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import spread
-
 # ip ident user [dd/Mon/yyyy:HH:MM:SS +hhmm] "METHOD path protocol" status bytes "referrer" "agent"
 COMBINED_LOG = (r'^(\S+) (\S+) (\S+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
-                r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"$')
+                r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"\z')
 
 # English three-letter month abbreviations, January to December.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -52,14 +50,14 @@ def _fields(lines: DataFrame, valid: bool = True) -> DataFrame:
     p = F.col("_p")
     return step.select(
         "log_file", "line_no", "line",
-        p[0].alias("ip"), _dash_null(p[2]).alias("user"), _request_ts(p).alias("request_ts"),
-        p[12].alias("method"), p[13].alias("path"), p[14].alias("protocol"),
+        _dash_null(p[0]).alias("ip"), _dash_null(p[2]).alias("user"), _request_ts(p).alias("request_ts"),
+        _dash_null(p[12]).alias("method"), _dash_null(p[13]).alias("path"), _dash_null(p[14]).alias("protocol"),
         p[15].try_cast("int").alias("status"), _dash_null(p[16]).try_cast("long").alias("bytes"),
         _dash_null(p[17]).alias("referrer"), _dash_null(p[18]).alias("agent"))
 
 
 def _matching(lines: DataFrame) -> DataFrame:
-    return spread(lines).where(F.coalesce(F.col("line").rlike(COMBINED_LOG), F.lit(False)))
+    return lines.where(F.coalesce(F.col("line").rlike(COMBINED_LOG), F.lit(False)))
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def parsed_requests(lines: DataFrame) -> DataFrame:
 
 def unparsed_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not match the format, or whose time is not a real date."""
-    no_match = spread(lines).where(~F.coalesce(F.col("line").rlike(COMBINED_LOG), F.lit(False)))
+    no_match = lines.where(~F.coalesce(F.col("line").rlike(COMBINED_LOG), F.lit(False)))
     bad_date = _fields(_matching(lines), valid=False)
     return no_match.select("log_file", "line_no", "line").unionByName(bad_date.select("log_file", "line_no", "line"))
 
