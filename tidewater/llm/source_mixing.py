@@ -19,7 +19,7 @@ LEVELS = ("domain", "lang", "source")
 WEIGHTS = {"domain": {"short": 0.2, "article": 0.5, "long": 0.3}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 BUDGET_SHARE = 0.75
 EPOCHS = 4
-_SLICES = 4096
+_SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -68,6 +68,13 @@ def leaf_budgets(leaves: DataFrame, total: float, levels: Sequence[str], weights
     return budgets
 
 
+def _join_leaves(docs: DataFrame, leaves: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join documents to their leaf. Each leaf's row is repeated, so that a source of many documents is spread over tasks."""
+    repeated = leaves.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = docs.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int"))
+    return salted.join(repeated, [*key, "_salt"]).drop("_salt")
+
+
 def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, levels: Sequence[str] = LEVELS,
                    budget_share: float = BUDGET_SHARE, epochs: int = EPOCHS, seed: int = 17) -> DataFrame:
     """docs with the column ``copies``: how many times the mixture reads each document.
@@ -91,7 +98,7 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGH
 
     order = F.xxhash64(F.lit(seed), "whole", "doc_id")
     slices = F.shiftright(order, 52).cast("int")  # of equal width: the order is uniform
-    partial = slim.join(plan.where("rest >= 0.5"), list(levels)).withColumn("order", order).withColumn("slice", slices)
+    partial = _join_leaves(slim, plan.where("rest >= 0.5"), levels).withColumn("order", order).withColumn("slice", slices)
     sums = partial.groupBy(*levels, "slice").agg(F.sum("n_tokens").alias("tokens"), F.first("rest").alias("rest"))
     before = F.sum("tokens").over(Window.partitionBy(*levels).orderBy("slice")) - F.col("tokens")
     last = (sums.withColumn("before", before).where("before < rest").groupBy(*levels)
@@ -103,7 +110,7 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGH
     chosen = plan.join(cut, list(levels), "left").select(*[F.col(x).alias(f"_{x}") for x in levels],
                                                           F.col("whole").alias("_whole"), F.col("cut").alias("_cut"))
     taken = F.coalesce((F.xxhash64(F.lit(seed), "_whole", "doc_id") <= F.col("_cut")).cast("int"), F.lit(0))
-    return (named.join(chosen, key).withColumn("copies", F.when(F.col("n_tokens") > 0, F.col("_whole") + taken).otherwise(0))
+    return (_join_leaves(named, chosen, key).withColumn("copies", F.when(F.col("n_tokens") > 0, F.col("_whole") + taken).otherwise(0))
             .where("copies > 0").drop(*key, "_whole", "_cut"))
 
 
