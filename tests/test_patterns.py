@@ -64,6 +64,15 @@ def test_quantifier_and_skips(spark):
                                                ("match", ((2,), (3,))), ("match", ((4,), (5,)))]
 
 
+def test_open_ended_last_stage(spark):
+    pat = Pattern.begin("a", F.col("name") == "a").followed_by("b", F.col("name") == "b").one_or_more()
+    assert _matches(spark, "abab", pat) == [("match", ((0,), (1,))), ("match", ((2,), (3,)))]
+    assert _matches(spark, "abcb", pat) == [("match", ((0,), (1, 3)))]
+    assert _matches(spark, "abab", pat.after_match("no_skip")) == [("match", ((0,), (1, 3))), ("match", ((2,), (3,)))]
+    short = Pattern.begin("a", F.col("name") == "a").followed_by("b", F.col("name") == "b").one_or_more().within(2_000_000)
+    assert _matches(spark, "abcbb", short, timeouts=True) == [("match", ((0,), (1,)))]
+
+
 def test_within_reports_timeouts(spark):
     pat = (Pattern.begin("a", F.col("name") == "a").followed_by("b", F.col("name") == "b")
                   .within(2_000_000).after_match("no_skip"))

@@ -74,3 +74,11 @@ def test_dense_sequence(spark):
     glob = pdf.sort_values(["t", "id"]).reset_index(drop=True)
     exp = glob.assign(seq=np.arange(len(glob))).set_index("id").sort_index()["seq"]
     assert (out["seq"].values == exp.values).all()
+
+
+def test_hot_null_key_keeps_its_carry(spark):
+    rows = spark.range(600).select(F.when(F.col("id") % 3 == 0, F.col("id") % 7).alias("k"), F.col("id").alias("t"), "id")
+    cut = running_aggregate(rows, ["k"], ["t"], {"n": ("sum", F.lit(1))}, chunk_rows=50)
+    whole = running_aggregate(rows, ["k"], ["t"], {"n": ("sum", F.lit(1))}, chunk_rows=10**9)
+    assert (_collect(cut, ["n"])["n"] == _collect(whole, ["n"])["n"]).all()
+    assert cut.where("k is null").agg(F.max("n")).first()[0] == 400

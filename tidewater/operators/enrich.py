@@ -29,7 +29,8 @@ def async_enrich(df: DataFrame, key: str, client_factory: Callable[[], Callable]
 
     def run(batches):
         fetch = client_factory()
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        pool = ThreadPoolExecutor(max_workers=concurrency)
+        try:
             for pdf in batches:
                 keys = pd.unique(pdf[key].dropna())
                 futures = {k: pool.submit(fetch, k) for k in keys}
@@ -43,10 +44,15 @@ def async_enrich(df: DataFrame, key: str, client_factory: Callable[[], Callable]
                         answers[k], status[k] = None, "timeout"
                     except Exception:
                         answers[k], status[k] = None, "error"
+                if "timeout" in status.values():  # calls that hang keep their threads
+                    pool.shutdown(wait=False, cancel_futures=True)
+                    pool = ThreadPoolExecutor(max_workers=concurrency)
                 out = pdf.copy()
                 for n in names:
                     out[n] = [(answers.get(k) or {}).get(n) if k in answers else None for k in pdf[key]]
                 out["lookup_status"] = [status.get(k, "no_key") for k in pdf[key]]
                 yield out
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return df.mapInPandas(run, schema)

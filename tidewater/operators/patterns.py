@@ -12,9 +12,12 @@ then walks every key's rows in order. Each partial match is deterministic
 (greedily, up to the quantifier's maximum) or the next one, so the number of
 partial matches is bounded by the number of open starts. ``within`` bounds a
 match's span and drops expired partial matches (optionally reported as timed
-out). After a match, ``skip`` decides what survives: ``past_last`` (default)
-drops every partial match that started before the match ended, ``no_skip``
-keeps them.
+out). A last stage with a quantifier goes on taking events past others that do
+not fit, until it is full, ``within`` or the key ends; a consecutive one ends at
+the first event that does not fit. After a match, ``skip`` decides what
+survives: ``past_last`` (default) drops every partial match that started before
+the match ended, and an event that starts a new match ends a complete one;
+``no_skip`` keeps them.
 """
 
 from __future__ import annotations
@@ -85,7 +88,10 @@ class Pattern:
 
 
 class _Matcher(KeyedProcessor):
-    """Runs one pattern over one key's events; partial match = [start_ts, stage, count, events]."""
+    """Runs one pattern over one key's events; partial match = [start_ts, stage, count, events, first, last].
+
+    first and last are the places of its first and last event among the key's events.
+    """
 
     def __init__(self, n_keys, stages, within, skip, timeouts, keys):
         super().__init__()
@@ -93,7 +99,7 @@ class _Matcher(KeyedProcessor):
         self.columns = list(keys) + ["kind", "events"]
 
     def new_key(self, key):
-        self.partials = []
+        self.partials, self.place = [], 0
 
     def _complete(self, p):
         last = len(self.stages) - 1
@@ -115,33 +121,39 @@ class _Matcher(KeyedProcessor):
         ev_id, ts = rec[nk], rec[nk + 1]
         flags = rec[nk + 2:nk + 2 + len(self.stages)]
         last = len(self.stages) - 1
+        self.place += 1
+        completed, survivors = [], []
         if self.within is not None:
             alive = []
             for p in self.partials:
                 if ts - p[0] > self.within:
-                    if self.timeouts:
+                    if self._complete(p):
+                        completed.append(p)
+                    elif self.timeouts:
                         self._emit("timeout", p)
                 else:
                     alive.append(p)
             self.partials = alive
-        completed, survivors = [], []
         for p in self.partials:
             stage, count = p[1], p[2]
             low, high = self.stages[stage][0], self.stages[stage][1]
             if flags[stage] and (high is None or count < high):
                 p[2] += 1
                 p[3].append((stage, ev_id, ts))
+                p[5] = self.place
                 (completed if stage == last and high is not None and p[2] == high else survivors).append(p)
             elif count >= low and stage < last and flags[stage + 1]:
                 p[1], p[2] = stage + 1, 1
                 p[3].append((stage + 1, ev_id, ts))
+                p[5] = self.place
                 (completed if stage + 1 == last and self.stages[last][1] == 1 else survivors).append(p)
             elif self._complete(p):
-                completed.append(p)
+                ended = self.stages[last][3] or (self.skip == "past_last" and flags[0])
+                (completed if ended else survivors).append(p)
             elif not self._dies(p):
                 survivors.append(p)
         if flags[0]:
-            p = [ts, 0, 1, [(0, ev_id, ts)]]
+            p = [ts, 0, 1, [(0, ev_id, ts)], self.place, self.place]
             (completed if last == 0 and self.stages[0][1] == 1 else survivors).append(p)
         if self.within is None and self.skip == "past_last":
             survivors = self._prune(survivors)
@@ -166,8 +178,12 @@ class _Matcher(KeyedProcessor):
     def _finish(self, completed, survivors):
         if completed:
             if self.skip == "past_last":
-                self._emit("match", min(completed, key=lambda q: (q[0], q[3][0][1])))
-                survivors = []
+                end = 0
+                for q in sorted(completed, key=lambda q: q[4]):
+                    if q[4] > end:
+                        self._emit("match", q)
+                        end = q[5]
+                survivors = [q for q in survivors if q[4] > end]
             else:
                 for q in completed:
                     self._emit("match", q)

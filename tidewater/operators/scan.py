@@ -133,7 +133,14 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _carry_join(local: DataFrame, carry: DataFrame, keys: list[str], info: Chunked) -> DataFrame:
     """Attach the carry of earlier chunks; only hot keys' later chunks have one."""
     side = F.broadcast(carry) if info.broadcastable else carry
-    return local.join(side, keys + [CHUNK], "left")
+    return join_chunks(local, side, keys, "left")
+
+
+def join_chunks(rows: DataFrame, per_chunk: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key and chunk; a null key is a key like any other."""
+    on = [*keys, CHUNK]
+    side = per_chunk.withColumnsRenamed({k: f"_on_{k}" for k in on})
+    return rows.join(side, [F.col(k).eqNullSafe(F.col(f"_on_{k}")) for k in on], how).drop(*[f"_on_{k}" for k in on])
 
 
 def _local_window(keys, order):

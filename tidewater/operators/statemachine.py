@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import CHUNK, chunk
+from tidewater.operators.scan import CHUNK, chunk, join_chunks
 
 MAX_RULES = 100_000
 
@@ -127,7 +127,7 @@ def state_machine(events: DataFrame, keys: Sequence[str], order: Sequence[str],
         return pd.DataFrame({**{k: pdf[k].values for k in keys}, CHUNK: pdf[CHUNK].values, "_entry": entries})
 
     entry = summary.groupBy(*keys).applyInPandas(stitch, f"{key_schema}, {CHUNK} long, _entry int")
-    joined = scanned.join(entry, keys + [CHUNK])
+    joined = join_chunks(scanned, entry, keys)
     pick = F.col("_entry") + 1
     return joined.select(*[c for c in events.columns],
                          F.element_at(names, F.element_at("_before", pick) + 1).alias("state"),

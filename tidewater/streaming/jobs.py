@@ -17,7 +17,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from tidewater.functions.money import cents, from_cents
 from tidewater.functions.time import MICROS_PER_HOUR, bucket_start
 from tidewater.sources.messages import RECORD_KEY, decode_log_records
-from tidewater.streaming.sinks import run_available, upsert_partitions
+from tidewater.streaming.sinks import run_available, upsert_partitions, write_changelog
 from tidewater.streaming.sources import use_rocksdb
 
 ACCOUNT_BUCKETS = 64
@@ -89,8 +89,7 @@ def merge_account_changes(changes: DataFrame, table_path: str, changelog_path: s
             deltas = deltas.unionByName(gone)
         # An unchanged tier gives +1 and -1 for the same account and tier: they cancel.
         net = deltas.groupBy("account_id", "tier").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-        (net.select("tier", "delta", F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite").parquet(f"{changelog_path}/batch_id={batch_id}"))
+        write_changelog(net.select("tier", "delta"), changelog_path, batch_id)
         upsert_partitions(winner, table_path, ["account_id"], "bucket")
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -338,8 +337,7 @@ def hourly_top_accounts_stream(txns: DataFrame, totals_path: str, top_path: str,
             *key, F.col("o_acc").alias("account_id"), F.col("o_amt").alias("total_amount"), F.lit(-1).alias("op"))
         insert = changed.where(F.col("n_acc").isNotNull()).select(
             *key, F.col("n_acc").alias("account_id"), F.col("n_amt").alias("total_amount"), F.lit(1).alias("op"))
-        (retract.unionByName(insert).withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite").parquet(f"{changelog_path}/batch_id={batch_id}"))
+        write_changelog(retract.unionByName(insert), changelog_path, batch_id)
         upsert_partitions(new, top_path, key, "window_date")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
