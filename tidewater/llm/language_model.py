@@ -1,9 +1,10 @@
 """Log probabilities of texts under a byte model that mixes hashed-context bit predictors.
 
 Each byte is predicted bit by bit. Five predictors hold how often a bit was set after a
-context, in tables of fixed size that hashed contexts share: the last one, two, three and five bytes, and the word so far, up
-to five bytes. A logistic mixer adds up the predictions with weights that a gate
-chooses by the bit's place and by how many contexts are known. The mixer learns online:
+context, in one table of fixed size that all hashed contexts share: the last one, two, three and
+five bytes, and the word so far. A logistic mixer adds up the predictions with weights that
+a gate chooses by the bit's place, by how many contexts are known and by how sure the word
+so far is. The mixer learns online:
 tasks update their copies text block by text block and the copies are averaged. At last,
 a table corrects the mixed probability to what was really seen at that level.
 
@@ -24,31 +25,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import documents, stored
-from tidewater.llm.wordhash import TextBlock, mix, text_blocks
+from tidewater.llm.wordhash import TextBlock, byte_hash, mix, text_blocks
 
 HISTORY = 5
 LENGTHS = (1, 2, 3, 5)
 PREDICTORS = len(LENGTHS) + 1
-SLOT_BITS = 22
+SLOT_BITS = 24
 COMMON_WORDS = 1 << 20
 _PIECE = 1 << 15
 _BORDER = 255  # in no UTF-8 text; stands before and after each text
 _LEVELS = 33
+_TRUST = (1.0, 2.5, 4.5)  # log odds of the word so far that part the mixer's gates
+_GATES = (PREDICTORS + 1) * (len(_TRUST) + 1)
 _HELD_KEYS = 3_000_000
 
 
 # ------------------------------------------------------------------ counts
 
 def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the block's texts and their ends, with the five bytes before it, and the text it is from."""
+    """Each byte of the block's texts and their ends, with what stands before it, and the text it is from.
+
+    A gram holds the byte, the five before it, and 15 bits of a hash of the word so far where that is longer.
+    """
     offsets = block.text_offsets
-    data = np.insert(block.data, np.repeat(offsets, HISTORY), _BORDER).astype(np.uint64)
+    letters = np.insert(block.data, np.repeat(offsets, HISTORY), _BORDER)
     n = np.diff(offsets) + 1
     text = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(text)) + HISTORY + text * (HISTORY - 1)
+    outside = (letters <= 32) | (letters == _BORDER)
+    start = np.maximum.accumulate(np.where(outside, np.arange(1, len(letters) + 1), 0))[at - 1]
+    long = at - start > HISTORY
+    data = letters.astype(np.uint64)
     gram = data[at] | np.uint64(1 << 63)
     for i in range(1, HISTORY + 1):
         gram |= data[at - i] << np.uint64(8 * i)
+    gram[long] |= (byte_hash(letters)(start[long], at[long]) >> np.uint64(49)) << np.uint64(48)
     return gram, text
 
 
@@ -89,7 +100,7 @@ def _slots(gram: np.ndarray, slot_bits: int) -> Iterator[tuple[int, int, np.ndar
     byte = gram & np.uint64(255)
     before = (gram >> np.uint64(8)) & np.uint64((1 << 8 * HISTORY) - 1)
     contexts = [mix((before & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) for n in LENGTHS]
-    word, inside = np.zeros_like(gram), np.ones(len(gram), dtype=bool)
+    word, inside = (gram >> np.uint64(8)) & np.uint64(0x7FFF << 40), np.ones(len(gram), dtype=bool)
     for i in range(HISTORY):
         letter = (before >> np.uint64(8 * i)) & np.uint64(255)
         inside &= (letter > 32) & (letter != _BORDER)
@@ -106,8 +117,8 @@ def _slot_rows(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa
     for batch in batches:
         gram, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
         found: list[list] = [[], [], []]
-        for _, order, slot, bit in _slots(gram, slot_bits):
-            found[0].append(slot + (order << slot_bits))
+        for _, _, slot, bit in _slots(gram, slot_bits):
+            found[0].append(slot)
             found[1].append(n * bit)
             found[2].append(n)
         code, unique = pd.factorize(np.concatenate(found[0]))
@@ -127,7 +138,7 @@ def _table_piece(rows: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Mixer:
-    """Weights by bit place and number of known contexts, and the correction by bit place and level."""
+    """Weights by bit place, number of known contexts and how sure the word so far is, and the correction by bit place and level."""
 
     weights: np.ndarray
     correction: np.ndarray
@@ -135,18 +146,19 @@ class Mixer:
     @staticmethod
     def new() -> Mixer:
         levels = np.linspace(-8, 8, _LEVELS)
-        return Mixer(np.full((8 * (PREDICTORS + 1), PREDICTORS), 0.4), np.tile(1 / (1 + np.exp(-levels)), (8, 1)))
+        return Mixer(np.full((8 * _GATES, PREDICTORS), 0.4), np.tile(1 / (1 + np.exp(-levels)), (8, 1)))
 
 
 def _inputs(gram: np.ndarray, odds: np.ndarray, slot_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Bit place, the predictors' log odds, the gate and the bit of each gram, one place after another."""
     columns = []
     for place, order, slot, bit in _slots(gram, slot_bits):
-        columns.append(odds[slot + (order << slot_bits)].astype(np.float32))
+        columns.append(odds[slot].astype(np.float32))
         if order == PREDICTORS - 1:
             x = np.stack(columns, axis=1)
             columns = []
-            yield place, x, place * (PREDICTORS + 1) + (x != 0).sum(axis=1), bit
+            trust = sum((np.abs(x[:, -1]) > level).astype(np.int64) for level in _TRUST)
+            yield place, x, place * _GATES + (x != 0).sum(axis=1) * (len(_TRUST) + 1) + trust, bit
 
 
 def _corrected(mixed: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -173,7 +185,7 @@ def _train_rows(batches: Iterator[pa.RecordBatch], odds, mixer: Mixer, slot_bits
                         value = x[part, order]
                         slope = np.bincount(gate[part], n[part] * (bit[part] - p) * value, len(weights))
                         bend = np.bincount(gate[part], n[part] * np.maximum(p * (1 - p), 0.01) * value**2, len(weights))
-                        weights[:, order] += 0.1 * slope / (bend + 10)
+                        weights[:, order] += 0.25 * slope / (bend + 10)
                 level = np.rint((np.clip((weights[gate] * x).sum(axis=1), -8, 8) + 8) * ((_LEVELS - 1) / 16)).astype(np.int64)
                 seen[0, place] += np.bincount(level, n * bit, _LEVELS)
                 seen[1, place] += np.bincount(level, n, _LEVELS)
@@ -291,7 +303,7 @@ def score_texts(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRING))
 
     slots = (counted.where("NOT is_word").select("key", "n").mapInArrow(partial(_slot_rows, slot_bits=slot_bits), "slot long, ones double, n double")
              .groupBy("slot").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n")))
-    table = np.zeros(PREDICTORS << slot_bits, dtype=np.float16)
+    table = np.zeros(1 << slot_bits, dtype=np.float16)
     for row in slots.groupBy(F.floor(F.col("slot") / _PIECE)).applyInArrow(_table_piece, "piece long, odds binary").toLocalIterator():
         at = row["piece"] * _PIECE
         table[at:at + _PIECE] = np.frombuffer(row["odds"], dtype=np.float16)[:len(table) - at]
