@@ -114,24 +114,31 @@ def _slots(gram: np.ndarray, slot_bits: int) -> Iterator[tuple[int, int, np.ndar
 
 
 def _slot_rows(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
+    """What a task's grams add to the table, in pieces: the slots, how often each was seen, and how often its bit was set."""
+    seen, ones = np.zeros((2, 1 << slot_bits), dtype=np.float32)
     for batch in batches:
-        gram, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-        found: list[list] = [[], [], []]
+        gram, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.float32)
         for _, _, slot, bit in _slots(gram, slot_bits):
-            found[0].append(slot)
-            found[1].append(n * bit)
-            found[2].append(n)
-        code, unique = pd.factorize(np.concatenate(found[0]))
-        yield pa.record_batch({"slot": unique, "ones": np.bincount(code, np.concatenate(found[1]), len(unique)),
-                               "n": np.bincount(code, np.concatenate(found[2]), len(unique))})
-
-
-def _table_piece(rows: pa.Table) -> pa.Table:
-    """The log odds of the slots of one piece of the table; zero where nothing was seen."""
-    slot, ones, n = (rows[c].to_numpy() for c in ("slot", "ones", "n"))
-    odds = np.zeros(_PIECE, dtype=np.float16)
-    odds[slot % _PIECE] = np.log((ones + 0.4) / (n - ones + 0.4))
-    return pa.table({"piece": pa.array([int(slot[0]) // _PIECE], pa.int64()), "odds": pa.array([odds.tobytes()], pa.binary())})
+            np.add.at(seen, slot, n)
+            np.add.at(ones, slot, n * bit)
+    for piece in range(len(seen) // _PIECE):
+        part = slice(piece * _PIECE, (piece + 1) * _PIECE)
+        slot = np.flatnonzero(seen[part])
+        if len(slot):
+            yield pa.record_batch({"piece": pa.array([piece], pa.int64()), "slots": pa.array([slot.astype(np.uint16).tobytes()]),
+                                   "seen": pa.array([seen[part][slot].tobytes()]), "ones": pa.array([ones[part][slot].tobytes()])})
+
+
+def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The log odds of the slots of whole pieces; zero where nothing was seen."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            total = sums.setdefault(row["piece"], np.zeros((2, _PIECE)))
+            total[:, np.frombuffer(row["slots"], np.uint16)] += [np.frombuffer(row[x], np.float32) for x in ("seen", "ones")]
+    for piece, (seen, ones) in sums.items():
+        odds = np.log((ones + 0.4) / (np.maximum(seen - ones, 0) + 0.4)).astype(np.float16)
+        yield pa.record_batch({"piece": pa.array([piece], pa.int64()), "odds": pa.array([odds.tobytes()])})
 
 
 # ------------------------------------------------------------------ mixer
@@ -289,8 +296,10 @@ def score_texts(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRING))
     texts = docs.select("text", "doc_id", held.alias("held_out"), for_mixer.alias("for_mixer"))
     training = texts.where(~F.col("held_out"))
 
+    # Grams with the same three bytes before the last one meet in a task, so that tasks have few slots of the table in common.
     counted = stored(training.select("text", "for_mixer").mapInArrow(_count_rows, "is_word boolean, key long, n long")
-                     .groupBy("is_word", "key").agg(F.sum("n").alias("n")))
+                     .withColumn("part", F.shiftright("key", 8).bitwiseAND(0xFFFFFF)).repartition("part")
+                     .groupBy("part", "is_word", "key").agg(F.sum("n").alias("n")).drop("part"))
     words = counted.where("is_word").select(F.col("key").alias("word"), "n")
     by_count = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     fits = by_count["n"][by_count["words"].cumsum() <= common_words]
@@ -301,12 +310,12 @@ def score_texts(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRING))
     base = WordBase(top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], n_texts,
                     int((by_count["n"] * by_count["words"]).sum()) + n_texts, int(by_count["words"].sum()) + (n_texts > 0))
 
-    slots = (counted.where("NOT is_word").select("key", "n").mapInArrow(partial(_slot_rows, slot_bits=slot_bits), "slot long, ones double, n double")
-             .groupBy("slot").agg(F.sum("ones").alias("ones"), F.sum("n").alias("n")))
+    slots = counted.where("NOT is_word").select("key", "n").mapInArrow(
+        partial(_slot_rows, slot_bits=slot_bits), "piece long, slots binary, seen binary, ones binary")
     table = np.zeros(1 << slot_bits, dtype=np.float16)
-    for row in slots.groupBy(F.floor(F.col("slot") / _PIECE)).applyInArrow(_table_piece, "piece long, odds binary").toLocalIterator():
+    for row in slots.repartition("piece").mapInArrow(_table_rows, "piece long, odds binary").toLocalIterator():
         at = row["piece"] * _PIECE
-        table[at:at + _PIECE] = np.frombuffer(row["odds"], dtype=np.float16)[:len(table) - at]
+        table[at:at + _PIECE] = np.frombuffer(row["odds"], dtype=np.float16)
     odds = spark.sparkContext.broadcast(table)
 
     mixer = Mixer.new()
