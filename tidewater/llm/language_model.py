@@ -31,7 +31,7 @@ HISTORY = 5
 LENGTHS = (1, 2, 3, 5)
 PREDICTORS = len(LENGTHS) + 1
 SLOT_BITS = 24
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 19
 _PIECE = 1 << 15
 _BORDER = 255  # in no UTF-8 text; stands before and after each text
 _LEVELS = 33
@@ -304,10 +304,11 @@ def score_texts(docs: DataFrame, held_out: str = "crc32(CAST(doc_id AS STRING))
     by_count = words.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
     fits = by_count["n"][by_count["words"].cumsum() <= common_words]
     least = int(fits.min()) if len(fits) else 2**62
-    top = words.where(F.col("n") >= least).toPandas()  # common_words rows at most
-    order = np.argsort(top["word"].to_numpy().view(np.uint64))
+    top = words.where(F.col("n") >= least).toArrow()  # common_words rows at most
+    common = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
     n_texts = training.count()
-    base = WordBase(top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], n_texts,
+    base = WordBase(common[order], top["n"].to_numpy()[order], n_texts,
                     int((by_count["n"] * by_count["words"]).sum()) + n_texts, int(by_count["words"].sum()) + (n_texts > 0))
 
     slots = counted.where("NOT is_word").select("key", "n").mapInArrow(
