@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tidewater.plans import cars, devices, events, graphs, ml, payments, weblogs
+from tidewater.plans import cars, devices, events, graphs, logs, ml, payments, weblogs
 
 
 def _rows(root, sql):
@@ -252,3 +252,15 @@ def test_checksum_ignores_order(spark, small_root):
     a = payments.table_checksum(t).first()
     b = payments.table_checksum(t.orderBy("amount").repartition(3)).first()
     assert a == b and a.n_rows == t.count()
+
+
+def test_checksum_tells_apart_which_column_is_null(spark):
+    one, other = (spark.createDataFrame([row], "a long, b long") for row in ((1, None), (None, 1)))
+    assert payments.table_checksum(one).first() != payments.table_checksum(other).first()
+
+
+def test_written_partitions_hold_every_log_row(spark, small_root, tmp_path):
+    logs.write_log_tables(spark, small_root, str(tmp_path / "logs"))
+    weblogs.write_access_log(spark, small_root, str(tmp_path / "requests"))
+    assert spark.read.parquet(str(tmp_path / "logs/events")).count() == logs.log_ingest(spark, small_root).count()
+    assert spark.read.parquet(str(tmp_path / "requests/requests")).count() == weblogs.access_log_parse(spark, small_root).count()

@@ -119,6 +119,8 @@ JOBS = {
     "tpch_q3": (tpch.tpch_q3, tpch.TPCH_Q3_SQL),
     "tpch_q5": (tpch.tpch_q5, tpch.TPCH_Q5_SQL),
     "tpch_q6": (tpch.tpch_q6, tpch.TPCH_Q6_SQL),
+    "tpch_q8": (tpch.tpch_q8, tpch.TPCH_Q8_SQL),
     "tpch_q10": (tpch.tpch_q10, tpch.TPCH_Q10_SQL),
+    "tpch_q15": (tpch.tpch_q15, tpch.TPCH_Q15_SQL),
     "tpch_q18": (tpch.tpch_q18, tpch.TPCH_Q18_SQL),
 }

@@ -38,7 +38,7 @@ def log_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_log_tables(spark: SparkSession, root: str, path: str) -> None:
     """Write valid rows partitioned by UTC event date, and the quarantine beside them."""
     rows = log_ingest(spark, root).withColumn("event_date", F.to_date("event_time"))
-    (rows.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(f"{path}/events"))
     log_quarantine(spark, root).write.mode("overwrite").parquet(f"{path}/quarantine")
 

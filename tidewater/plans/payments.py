@@ -451,8 +451,11 @@ COLUMN_SUMMARY_TXNS_SQL = _summary_sql()
 
 
 def table_checksum(df: DataFrame) -> DataFrame:
-    """Row count and an order-free checksum: the exact sum of a 64-bit hash of every row."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    """Row count and an order-free checksum: the exact sum of a 64-bit hash of every row.
+
+    The hash skips nulls, so which columns are null is hashed too.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(h).cast("decimal(38,0)").alias("checksum"))
 
 
@@ -467,12 +470,12 @@ def export_partitioned(df: DataFrame, path: str) -> None:
     """Write transactions partitioned by UTC day and currency code.
 
     Dynamic overwrite replaces only the partitions present in ``df``; a null or
-    empty code goes to the default partition.
+    empty code goes to the default partition. Rebalancing splits a large partition over several tasks.
     """
     code = F.upper(trimmed("currency"))
     out = (df.withColumn("day", F.to_date("ts"))
              .withColumn("currency_part", F.when(code == "", F.lit(None)).otherwise(code)))
-    (out.repartition("day", "currency_part").write.mode("overwrite")
+    (out.hint("rebalance", "day", "currency_part").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "currency_part").parquet(path))
 
 

@@ -32,7 +32,7 @@ def access_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def write_access_log(spark: SparkSession, root: str, path: str) -> None:
     """Write parsed requests partitioned by UTC date, and the quarantined lines beside them."""
     rows = access_log_parse(spark, root).withColumn("request_date", F.to_date("request_ts"))
-    (rows.repartition("request_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "request_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("request_date").parquet(f"{path}/requests"))
     access_log_quarantine(spark, root).write.mode("overwrite").parquet(f"{path}/quarantine")
 
