@@ -1,6 +1,8 @@
 import html
 import re
 
+import pytest
+
 from tidewater.llm.page_wrappers import align, extract_texts, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>T{i}</title><style>p{{}}</style><script>var a="</p><p>no";</script></head><body>
@@ -34,6 +36,37 @@ def test_article_text(spark):
     assert extract_texts(pages).count() == len(rows) and extract_texts(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<app-root><article>", "</article></app-root>"),
+    ("<app-root><my-text>", "</my-text></app-root>"),
+    ("<body class='single-post no-sidebar'><main>", "</main></body>"),
+    ("<article class='post has-comments'>", "</article>"),
+    ("<article><section id='related-work'>", "</section></article>"),
+    ("<div class='layout no-sidebar'><article>", "</article></div>"),
+    ("<div class='content with-ads'>", "</div>"),
+    ("<article data-id='menu'><div data-id='menu'>", "</div></article>"),
+])
+def test_names_of_surroundings_keep_the_article(spark, before, after):
+    rows = [(i, f"https://a.example/{i}", f"{before}<h2 id='social-policy'>Title {i}</h2><p>Text {i}</p><div class='ad-slot'>Buy {i}</div>{after}"
+             f"<div class='site-footer'>Foot {i}</div>") for i in range(3)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Text {i}" for i in range(3)}
+
+
+def test_doubtful_containers_follow_the_wrapper(spark):
+    rows = [(i, f"https://a.example/{i}", f"<article><div class='no-sidebar'><p>Text {i}</p></div><div class='our-newsletter'>Sign up</div></article>")
+            for i in range(3)]
+    found = {r.page_id: r.text for r in extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" for i in range(3)}
+
+
+@pytest.mark.parametrize("tags", ["<div class='no-sidebar'><article>{}</article></div>", "<article><div class='no-sidebar'>{}</div></article>", "<div>{}</div>"])
+def test_copies_of_a_page_keep_their_text(spark, tags):
+    rows = [(i, f"https://a.example/{i}", tags.format("<p>Short text</p>")) for i in range(2)]
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["Short text"] * 2
+
+
 def test_alignment_makes_slots_and_optional_items():
     a = [["x", "same", False, False, 1], ["y", "one", False, False, 1]]
     b = [["x", "same", False, False, 1], ["z", "only here", False, True, 1], ["y", "two", False, False, 1]]

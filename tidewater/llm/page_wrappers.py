@@ -6,6 +6,8 @@ after another: what only some of them have becomes optional, and a text that dif
 them becomes a slot. The result is a regular expression without unions, the wrapper. Its
 slots tell which texts belong to the article: those in an article or main element or, on
 pages without one, those outside of menus, notices and the like that differ between pages.
+A container whose name only hints at a menu or notice ("no-sidebar") belongs to the article
+if its texts differ between pages.
 
 Each task aligns the pages it reads, and only the small wrappers are brought together by
 host, so that a host with a third of all pages costs no more than others.
@@ -28,23 +30,44 @@ from tidewater.sources.tables import read_table
 # What a browser doesn't show as text, and what isn't the article's own text.
 RAW_ELEMENTS = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "head"}
 OTHER_ELEMENTS = {"nav", "aside", "footer", "form", "button", "menu", "dialog"}
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscri\w+|social|shar(?:e|ing)|"
-    r"related|sidebar|comments?|replies|disqus|breadcrumbs?|menu|nav\w*|footer|masthead)(?:$|[\s_-])", re.IGNORECASE)
+OTHER_WORDS = re.compile(
+    r"ads?|advert\w*|promo\w*|sponsor\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscri\w+|social|shar(?:e|ing)|"
+    r"related|sidebar|comments?|replies|disqus|breadcrumbs?|menu|nav(?:bar|igation|links?|menu)?|footer|masthead", re.IGNORECASE)
+# What a name may hold besides such a word and still mean the same: "site-footer", "comment-list", "ad-3".
+FRAME_WORDS = re.compile(
+    r"site|page|post|entry|top|bottom|inline|box|wrap(?:per)?|container|list|items?|links?|buttons?|bar|block|area|slot|unit|widget|section|form|"
+    r"signup|posts|articles|\d+|", re.IGNORECASE)
+# Their classes describe the page or the article as a whole, and their ids what the text is about.
+NEVER_OTHER = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small",
           "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 LEAF_BLOCKS = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _LONGEST_GROUP = 12
 
+# The marks of a place, behind a space, which no tag name has.
+_OTHER, _DOUBTFUL = " other", " doubtful"
+
+
+def _name_mark(names: str) -> tuple[str, str]:
+    """What the classes, id and role of an element say about it: a mark or nothing, and the word that a doubtful name has."""
+    doubtful = ""
+    for name in names.split():
+        parts = re.split("[_-]", name)
+        words = [x for x in parts if OTHER_WORDS.fullmatch(x)]
+        if words and all(x in words or FRAME_WORDS.fullmatch(x) for x in parts):
+            return _OTHER, ""
+        doubtful = doubtful or "".join(words[:1]).lower()
+    return (_DOUBTFUL, doubtful) if doubtful else ("", "")
+
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
-    """The texts of a page in order, each with its place: the containers around it, marked - where they hold no article text."""
+    """The texts of a page in order, each with its place: the containers around it, and a mark if they hold no article text or may hold none."""
     blocks: list[tuple[str, str]] = []
-    open_: list[tuple[str, str]] = []
+    open_: list[tuple[str, str, str]] = []
     pieces: list[str] = []
     at = 0
 
@@ -52,7 +75,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append(("/".join(label for _, label in open_ if label), text))
+            blocks.append(("/".join(label for _, label, _ in open_ if label) + (open_[-1][2] if open_ else ""), text))
 
     while True:
         tag = _TAG.search(page, at)
@@ -65,7 +88,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if not name:
             continue
         if tag[1]:
-            if name in INLINE and name not in (x for x, _ in open_):
+            if name in INLINE and name not in (x for x, *_ in open_):
                 continue
             close()
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
@@ -78,18 +101,23 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 close()
                 at = end.end() if end else len(page)
             continue
-        names = " ".join(x for found in _NAMES.findall(tag[3]) for x in found if x)
-        other = name in OTHER_ELEMENTS or bool(names and OTHER_NAMES.search(names)) or (
-            name == "header" and not any(x in ("article", "main") for x, _ in open_))
-        if name in INLINE and not other:
+        names = "" if name in NEVER_OTHER else " ".join(x for found in _NAMES.findall(tag[3]) for x in found if x)
+        mark, word = _name_mark(names) if names else ("", "")
+        if name in OTHER_ELEMENTS or name == "header" and not any(x in ("article", "main") for x, *_ in open_):
+            mark = _OTHER
+        if name in INLINE and mark != _OTHER:
             continue
         close()
         if name in EMPTY:
             continue
         if name in LEAF_BLOCKS and open_ and open_[-1][0] == name:
             open_.pop()
-        label = name + "-" * other if other or name not in LEAF_BLOCKS else ""
-        open_.append((name, label))
+        label = name if mark or name not in LEAF_BLOCKS else ""
+        label = f"{label}.{word}" if mark == _DOUBTFUL else label
+        around = open_[-1][2] if open_ else ""
+        if around == _OTHER or not mark and name not in ("article", "main"):  # an article in a doubtful container is none itself
+            mark = around
+        open_.append((name, label, mark))
 
 
 # ------------------------------------------------------------------ wrappers
@@ -110,7 +138,9 @@ def _folded(blocks: list[tuple[str, str]]) -> list[list]:
 
 
 def align(wrapper: list[list], other: list[list]) -> list[list]:
-    """A wrapper that fits the pages of both."""
+    """A wrapper that fits the pages of both. Copies of one page count once, as they don't tell what different pages share."""
+    if [x[:2] for x in wrapper] == [x[:2] for x in other]:
+        return [[*x[:2], x[2] or y[2], x[3] or y[3], max(x[4], y[4])] for x, y in zip(wrapper, other)]
     if [x[0] for x in wrapper] == [x[0] for x in other]:
         steps = [("equal", 0, len(wrapper), 0, len(other))]
     else:
@@ -125,16 +155,17 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
 
 
 def _in_article(place: str) -> bool:
-    return any(x in ("article", "main") for x in place.split("/"))
+    return any(x in ("article", "main") for x in place.split(" ")[0].split("/"))
 
 
 def article_places(wrapper: list[list]) -> tuple[set[str], set[str]]:
     """The places of article text: in article elements, and on pages that have none.
 
-    For the latter, a text that several pages have in common is taken for a part of the site.
+    For the latter, and in doubtful containers, a text that several pages have in common is taken for a part of the site.
     """
-    free = [x for x in wrapper if "-" not in x[0]]
-    return {x[0] for x in free if _in_article(x[0])}, {x[0] for x in free if not _in_article(x[0]) and (x[1] is None or x[4] == 1)}
+    free = [(x[0], x[1] is None or x[4] == 1) for x in wrapper if not x[0].endswith(_OTHER)]
+    return ({place for place, differs in free if _in_article(place) and (differs or not place.endswith(_DOUBTFUL))},
+            {place for place, differs in free if not _in_article(place) and differs})
 
 
 def main_text(page: str, wrapper: list[list]) -> str:
