@@ -127,6 +127,30 @@ def test_mixture_reaches_its_weights(spark):
     assert mix_to_weights(docs.limit(0), weights, ("source",)).count() == 0
 
 
+def test_shortage_of_unweighted_values_reaches_siblings(spark):
+    leaves = [("short", "en", 2.0), ("short", "zh", 8.0), ("article", "en", 500.0), ("article", "zh", 500.0)]
+    weights = {"domain": {"short": 0.2, "article": 0.5}, "lang": {"en": 1.0}}
+    frame = spark.createDataFrame(leaves, "domain string, lang string, capacity double")
+    found = {(r.domain, r.lang): r.budget for r in leaf_budgets(frame, 100.0, ("domain", "lang"), weights).collect()}
+    assert found == {("short", "en"): 2.0, ("article", "en"): pytest.approx(98.0)}
+
+
+def test_unnamed_values_share_their_weight(spark):
+    leaves = [("en", 1000.0), ("zh", 1000.0), ("ja", 1000.0), ("unknown", 4.0)]
+    frame = spark.createDataFrame(leaves, "lang string, capacity double")
+    found = {r.lang: r.budget for r in leaf_budgets(frame, 100.0, ("lang",), {"lang": {"en": 0.7, "*": 0.3}}).collect()}
+    rate = 96 / 0.9  # unknown is used up, the others share the rest by weight
+    assert found == {"en": pytest.approx(0.7 * rate), "zh": pytest.approx(0.1 * rate), "ja": pytest.approx(0.1 * rate), "unknown": 4.0}
+
+
+def test_documents_of_any_language_are_mixed(spark):
+    rows = [(i, "article", (None, "zh", "en", "de")[i % 4], "s", 300) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, n_tokens int")
+    mixed = mix_to_weights(docs, epochs=1).collect()
+    assert {r.lang for r in mixed} == {None, "zh", "en", "de"}
+    assert 300 <= len(mixed) <= 304  # 75% of all tokens
+
+
 def test_mixture_of_documents(spark, odd_root):
     rows = document_mixture(spark, odd_root).collect()
     assert rows and min(r.n_tokens for r in rows) > 0 and {r.epoch for r in rows} <= {1, 2, 3, 4}

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import WHITE_SPACE, documents, stored
 
 LEVELS = ("domain", "lang", "source")
-WEIGHTS = {"domain": {"short": 0.2, "article": 0.5, "long": 0.3}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+UNNAMED = "*"  # the key of the weight that all values without one of their own share
+WEIGHTS = {"domain": {"short": 0.2, "article": 0.5, "long": 0.3}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, UNNAMED: 0.05}}
 BUDGET_SHARE = 0.75
 EPOCHS = 4
 _SALTS = 64
@@ -34,13 +35,14 @@ def length_domain(n_tokens: Column) -> Column:
 
 
 def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
-    """The stated weight of a level's value. A level without stated weights gives all its values the same."""
+    """The stated weight of a level's value, null if it has none. A level without stated weights gives all its values the same."""
     stated = weights.get(level)
     if not stated:
         return F.lit(1.0)
-    value = F.lit(0.0)
+    value = F.lit(None).cast("double")
     for name, weight in stated.items():
-        value = F.when(F.col(level) == name, float(weight)).otherwise(value)
+        if name != UNNAMED:
+            value = F.when(F.col(level) == name, float(weight)).otherwise(value)
     return value
 
 
@@ -49,15 +51,20 @@ def leaf_budgets(leaves: DataFrame, total: float, levels: Sequence[str], weights
 
     Shares follow from one sorted pass over the children of a node: with children in order of
     capacity per weight, the first ones are used up, and the rest share what remains by weight.
-    A value without a stated weight gives nothing.
+    Values without a stated weight share that of UNNAMED evenly within their node, and give nothing if there is none.
+    What a leaf of no weight on any level holds doesn't count as capacity, so that others get its share.
     """
+    for level in levels:
+        leaves = leaves.where(F.coalesce(_weight(level, weights), F.lit(float(weights.get(level, {}).get(UNNAMED, 0)))) > 0)
     budgets = leaves.sparkSession.createDataFrame([(float(total),)], "budget double").select("budget")
     parents: list[str] = []
     for depth in range(1, len(levels) + 1):
         path = list(levels[:depth])
         nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", _weight(path[-1], weights))
         nodes = nodes.withColumn("budget", F.lit(float(total))) if not parents else nodes.join(budgets, parents)
-        usable = nodes.where("weight > 0").withColumn("fill", F.col("capacity") / F.col("weight"))
+        unnamed = F.count(F.when(F.col("weight").isNull(), 1)).over(Window.partitionBy(*parents))
+        shared = F.lit(float(weights.get(path[-1], {}).get(UNNAMED, 0))) / unnamed
+        usable = nodes.withColumn("weight", F.coalesce("weight", shared)).withColumn("fill", F.col("capacity") / F.col("weight"))
         by = Window.partitionBy(*parents).orderBy("fill", path[-1])
         spent = F.coalesce(F.sum("capacity").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         sharing = F.sum("weight").over(by.rowsBetween(0, Window.unboundedFollowing))
@@ -83,7 +90,8 @@ def mix_to_weights(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGH
     null n_tokens as 0. The budget is ``budget_share`` of all tokens, and a leaf is read ``epochs``
     times at most. In its last epoch a leaf takes documents in seeded order until its budget is
     reached, the document that reaches it included; rows that repeat a doc_id go together.
-    Values that a level with stated weights doesn't name get no tokens, nor do documents of no tokens.
+    Values that a level with stated weights doesn't name share the weight of UNNAMED; without one they get
+    no tokens, nor do documents of no tokens.
     """
     named = docs.withColumns({f"_{x}": F.coalesce(F.col(x).cast("string"), F.lit("unknown")) for x in levels})
     key = [f"_{x}" for x in levels]
