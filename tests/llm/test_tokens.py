@@ -6,6 +6,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+from tidewater.llm import token_counts
 from tidewater.llm.chunked_bpe import ChunkEncoder, document_round_trips, encode_texts
 from tidewater.llm.token_counts import count_tokens, document_token_counts
 from tidewater.llm.vocabulary import byte_level_bpe, file_content, tokenizer_path
@@ -63,6 +64,15 @@ def test_token_counts_of_documents(spark, odd_root, library):
     assert found == sorted(((*c, c[2] > 512) for c in count), key=repr)
 
 
+def test_later_runs_use_the_counts_of_documents(spark, odd_root, monkeypatch):
+    folders, sizes = [], []
+    monkeypatch.setattr(token_counts, "count_tokens", lambda *args: folders.append(args[2]) or count_tokens(*args))
+    for _ in range(2):
+        document_token_counts(spark, odd_root)
+        sizes.append(spark.read.parquet(folders[-1]).count())
+    assert folders[0] == folders[1] and sizes[0] == sizes[1] > 0
+
+
 def test_cache_encodes_only_new_texts(spark, tmp_path, library):
     cache = str(tmp_path / "counts")
     docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, None), (3, "another")], "doc_id long, text string")

@@ -81,6 +81,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder beside the session's checkpoints that later sessions with the same shared folder find again."""
+    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/{name}"  # Spark gives each session a folder of its own
+
+
 def _numbers():
     n = 0
     while True:
