@@ -31,10 +31,9 @@ def made_up_rows(n=400):
 @pytest.mark.parametrize("block_rows, slice_rows", [(4096, 8192), (50, 16)])
 def test_equals_brute_force(spark, monkeypatch, block_rows, slice_rows):
     monkeypatch.setattr(vector_search, "LEAST_BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(vector_search, "_SLICE_ROWS", slice_rows)
     rows = made_up_rows()
     table = spark.createDataFrame([(*r, 1, "x") for r in rows], "vec_id long, embedding array<double>, rank int, id string").repartition(3)
-    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=7).collect()
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=7, slice_rows=slice_rows).collect()
     assert sorted(map(tuple, found)) == by_brute_force(rows, lambda i: i % 20 == 0, 7)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidewater.sources.tables import read_table
 
 LEAST_BLOCK_ROWS, MOST_BLOCK_ROWS, WANTED_BLOCKS = 1 << 12, 1 << 18, 1 << 10
-_SLICE_ROWS = 1 << 13          # rows whose scores are held at once; they fit into a core's cache
+SLICE_ROWS = 1 << 13           # rows whose scores are held at once; they fit into a core's cache
 _DENSE_SHARE = 0.25            # a component set in more rows than this is kept as one weight a row
 _LARGEST_WEIGHT = 1 << 24      # weights stop here, so that no score leaves 64 bits
 
@@ -93,7 +93,7 @@ def _best(scores: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate((above, np.flatnonzero(scores == least)[:k - len(above)]))
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, scale: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], k: int, scale: int, slice_rows: int) -> Iterator[pa.RecordBatch]:
     """Rows come by block, candidates before queries; gives the best k of a block for each of its queries."""
     block, ids, vectors, slices = None, [], [], []
 
@@ -119,7 +119,7 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, scale: int) -> Iterator[p
             if not asks:
                 ids.append(vec_id)
                 vectors.append(vector)
-                if len(ids) == _SLICE_ROWS:
+                if len(ids) == slice_rows:
                     close_slice()
                 continue
             close_slice()
@@ -132,7 +132,7 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, scale: int) -> Iterator[p
             yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(pa.array, map(np.concatenate, zip(*found))))))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The k vectors with the highest inner product for every query, as query_id, rank (from 1), vec_id and score.
 
     vectors has vec_id and embedding, an array of numbers; other columns are ignored. Each
@@ -150,7 +150,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
     candidates = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "id", "vector")
     queries = rows.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "asks", "id", "vector")
     dealt = candidates.unionByName(queries).repartitionById(blocks, "block").sortWithinPartitions("block", "asks", "id")
-    best = dealt.mapInArrow(partial(_search, k=k, scale=scale), "query_id long, vec_id long, score long")
+    best = dealt.mapInArrow(partial(_search, k=k, scale=scale, slice_rows=slice_rows), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
