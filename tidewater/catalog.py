@@ -52,6 +52,7 @@ JOBS = {
     "account_jdbc_upsert": (accounts.account_jdbc_upsert, accounts.ACCOUNT_JDBC_UPSERT_SQL),
     "async_account_enrichment": (accounts.async_account_enrichment, accounts.ASYNC_ACCOUNT_ENRICHMENT_SQL),
     "spend_report_upsert": (streams.spend_report_upsert, payments.HOURLY_SPEND_PER_ACCOUNT_SQL),
+    "spend_by_current_tier": (streams.spend_by_current_tier, streams.SPEND_BY_CURRENT_TIER_SQL),
     "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
     "processing_time_window_counts": (streams.processing_time_window_counts, None),
     "alerts_to_topic": (streams.alerts_to_topic, None),

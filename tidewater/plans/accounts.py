@@ -22,9 +22,6 @@ PROFILE = ["owner_name", "email", "tier", "credit_limit", "country"]
 def change_order():
     return F.struct(F.col("changed_at"), F.col("change_id"))
 
-# Largest rate table shipped whole to every task; larger ones use the shuffle-based as-of join.
-BROADCAST_RATE_ROWS = 200_000
-
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each account's latest change by (changed_at, change_id), whatever its op."""
@@ -39,12 +36,12 @@ def account_snapshot(spark: SparkSession, root: str) -> DataFrame:
                        F.col("changed_at").alias("last_changed_at"))
 
 
-_LAST_CHANGE_SQL = """
+LAST_CHANGE_SQL = """
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, change_id DESC) AS rn
                         FROM (SELECT DISTINCT * FROM account_changes)) WHERE rn = 1)
 """
 
-ACCOUNT_SNAPSHOT_SQL = "WITH " + _LAST_CHANGE_SQL + """
+ACCOUNT_SNAPSHOT_SQL = "WITH " + LAST_CHANGE_SQL + """
 SELECT account_id, owner_name, email, tier, credit_limit, country, change_id AS last_change_id,
        changed_at AS last_changed_at FROM last WHERE op <> 'D'
 """
@@ -72,7 +69,7 @@ def account_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     return account_snapshot(spark, root).groupBy("tier").agg(F.count(F.lit(1)).alias("n_accounts"))
 
 
-ACCOUNT_TIER_COUNTS_SQL = "WITH " + _LAST_CHANGE_SQL + """
+ACCOUNT_TIER_COUNTS_SQL = "WITH " + LAST_CHANGE_SQL + """
 SELECT tier, COUNT(*) AS n_accounts FROM last WHERE op <> 'D' GROUP BY 1
 """
 
@@ -117,7 +114,7 @@ def txn_account_lookup(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("_p"), F.lit(False)).alias("has_profile"))
 
 
-TXN_ACCOUNT_LOOKUP_SQL = "WITH " + _LAST_CHANGE_SQL + """
+TXN_ACCOUNT_LOOKUP_SQL = "WITH " + LAST_CHANGE_SQL + """
 SELECT t.txn_id, t.account_id, t.amount, l.tier, l.country, l.account_id IS NOT NULL AS has_profile
 FROM (SELECT DISTINCT txn_id, account_id, amount FROM card_txns) t
 LEFT JOIN (SELECT * FROM last WHERE op <> 'D') l ON t.account_id = l.account_id
@@ -193,23 +190,15 @@ def convert_to_usd(txns: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach the rate in force at each transaction's ts (inner join on the trimmed,
     upper-cased code) and ``amount_usd``.
 
-    A rate table within :data:`BROADCAST_RATE_ROWS` rows is broadcast with each
-    rate's validity interval, so the large side is never shuffled; a larger one
-    goes through the shuffle-based as-of join.
+    Each rate is joined over the time that it holds. Spark ships a small rate table to every task, so that the
+    payments are not shuffled. ``txns`` may be a stream.
     """
     t = txns.withColumn("code", F.upper(trimmed("currency")))
-    small = rates.limit(BROADCAST_RATE_ROWS + 1).count() <= BROADCAST_RATE_ROWS
-    if small:
-        w = Window.partitionBy("currency").orderBy("rate_ts")
-        r = rates.select(F.col("currency").alias("r_code"), "rate_ts", "usd_per_unit",
-                         F.lead("rate_ts").over(w).alias("r_until"))
-        cond = ((t["code"] == r["r_code"]) & (r["rate_ts"] <= t["ts"])
-                & (r["r_until"].isNull() | (t["ts"] < r["r_until"])))
-        j = t.join(F.broadcast(r), cond, "inner").drop("r_code", "r_until")
-    else:
-        r = rates.withColumnRenamed("currency", "code")
-        j = asof_join(t.where(F.col("code").isNotNull()), r, ["code"], "ts", "rate_ts", ["rate_ts", "usd_per_unit"])
-        j = j.where(F.col("rate_ts").isNotNull())
+    w = Window.partitionBy("currency").orderBy("rate_ts")
+    r = rates.select(F.col("currency").alias("r_code"), "rate_ts", "usd_per_unit", F.lead("rate_ts").over(w).alias("r_until"))
+    cond = ((t["code"] == r["r_code"]) & (r["rate_ts"] <= t["ts"])
+            & (r["r_until"].isNull() | (t["ts"] < r["r_until"])))
+    j = t.join(r, cond).drop("r_code", "r_until")
     return j.withColumn("amount_usd", F.col("amount") * F.col("usd_per_unit"))
 
 
@@ -221,7 +210,7 @@ def txn_fx_asof(spark: SparkSession, root: str) -> DataFrame:
                     "usd_per_unit", "amount_usd")
 
 
-_FX_SQL = """
+FX_SQL = """
 fx AS (SELECT * FROM (
   SELECT t.txn_id, t.account_id, t.ts, upper(trim(t.currency)) AS currency, t.amount, r.rate_ts, r.usd_per_unit,
          t.amount * r.usd_per_unit AS amount_usd,
@@ -231,7 +220,7 @@ fx AS (SELECT * FROM (
   WHERE rn = 1)
 """
 
-TXN_FX_ASOF_SQL = "WITH " + _FX_SQL + """
+TXN_FX_ASOF_SQL = "WITH " + FX_SQL + """
 SELECT txn_id, account_id, ts, currency, amount, rate_ts, usd_per_unit, amount_usd FROM fx
 """
 
@@ -250,7 +239,7 @@ def credit_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
     return j.select("account_id", "day", "spend_usd", F.col("v_credit_limit").alias("credit_limit"))
 
 
-CREDIT_LIMIT_BREACHES_SQL = "WITH " + _FX_SQL + """,
+CREDIT_LIMIT_BREACHES_SQL = "WITH " + FX_SQL + """,
 d AS (SELECT account_id, CAST(ts AS DATE) AS day, SUM(amount_usd) AS spend_usd FROM fx GROUP BY 1, 2),
 c AS (SELECT DISTINCT change_id, account_id, op, changed_at, credit_limit FROM account_changes),
 m AS (SELECT d.*, c.op, c.credit_limit,
@@ -315,7 +304,7 @@ def account_jdbc_upsert(spark: SparkSession, root: str) -> DataFrame:
     return back.select(F.col("account_id").cast("long"), "tier", "credit_limit", "country")
 
 
-ACCOUNT_JDBC_UPSERT_SQL = "WITH " + _LAST_CHANGE_SQL + """
+ACCOUNT_JDBC_UPSERT_SQL = "WITH " + LAST_CHANGE_SQL + """
 SELECT account_id, tier, credit_limit, country FROM last WHERE op <> 'D'
 """
 
@@ -373,7 +362,7 @@ def async_account_enrichment(spark: SparkSession, root: str, concurrency: int =
                         concurrency=concurrency, timeout_s=timeout_s)
 
 
-ASYNC_ACCOUNT_ENRICHMENT_SQL = "WITH " + _LAST_CHANGE_SQL + """
+ASYNC_ACCOUNT_ENRICHMENT_SQL = "WITH " + LAST_CHANGE_SQL + """
 SELECT t.txn_id, t.account_id, t.amount, l.tier, l.country,
        CASE WHEN l.account_id IS NULL THEN 'not_found' ELSE 'ok' END AS lookup_status
 FROM (SELECT DISTINCT txn_id, account_id, amount FROM card_txns) t

@@ -1,6 +1,5 @@
 """Streaming jobs: spend-report upserts, account changelog merges with tier-count
-retractions, log ingestion with quarantine, device state machines, fraud alerts,
-seeded running balances and processing-time counts.
+retractions, log ingestion with quarantine, device state machines, seeded running balances and processing-time counts.
 
 Each job takes a streaming DataFrame (see :func:`tidewater.streaming.sources.table_stream`)
 and output/checkpoint paths, and returns the started-and-finished query or the
@@ -184,47 +183,6 @@ def state_machine_alert_stream(events: DataFrame, rules: DataFrame, alerts_path:
                             .option("checkpointLocation", checkpoint))
 
 
-# --------------------------------------------------------------------------- fraud alerts
-
-class FraudProcessor(StatefulProcessor):
-    """Per account: the last transaction seen (ts, id, amount) is the flag and timer state.
-
-    A small transaction arms the flag until one minute after it; the account's
-    next transaction, if over 500.00 and inside that minute, raises an alert.
-    Rows of a batch are taken in (ts, txn_id) order.
-    """
-
-    def init(self, handle) -> None:
-        self.last = handle.getValueState("last", "ts timestamp_ntz, txn_id long, amount double")
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows)).sort_values(["ts", "txn_id"])
-        prev = self.last.get() if self.last.exists() else None
-        out = []
-        minute = pd.Timedelta(minutes=1)
-        for ts, tid, amt in zip(pdf["ts"], pdf["txn_id"], pdf["amount"]):
-            if prev is not None and prev[2] < 1.0 and amt > 500.0 and ts - pd.Timestamp(prev[0]) < minute:
-                out.append((key[0], prev[1], tid, prev[0], ts, amt))
-            prev = (ts, tid, amt)
-        self.last.update((pd.Timestamp(prev[0]).to_pydatetime(), int(prev[1]), float(prev[2])))
-        yield pd.DataFrame(out, columns=["account_id", "small_txn_id", "large_txn_id", "small_ts", "large_ts",
-                                         "amount"])
-
-    def close(self) -> None:
-        pass
-
-
-def fraud_alert_stream(txns: DataFrame, alerts_path: str, checkpoint: str):
-    """Append fraud alerts from a transaction stream to ``alerts_path``; re-deliveries are dropped."""
-    use_rocksdb(txns.sparkSession)
-    t = txns.select("txn_id", "account_id", "ts", "amount").dropDuplicates(["txn_id"])
-    out = t.groupBy("account_id").transformWithStateInPandas(
-        FraudProcessor(), "account_id long, small_txn_id long, large_txn_id long, small_ts timestamp_ntz, "
-                          "large_ts timestamp_ntz, amount double", "Append", "None")
-    return run_available(out.writeStream.format("parquet").option("path", alerts_path)
-                            .option("checkpointLocation", checkpoint))
-
-
 # --------------------------------------------------------------------------- seeded running balances
 
 class BalanceProcessor(StatefulProcessor):
