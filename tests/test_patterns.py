@@ -78,3 +78,18 @@ def test_within_reports_timeouts(spark):
                   .within(2_000_000).after_match("no_skip"))
     got = _matches(spark, ["a", "c", "c", "c", "a", "b", "a"], pat, timeouts=True)
     assert got == [("match", ((4,), (5,))), ("open", ((6,), ())), ("timeout", ((0,), ()))]
+
+
+def test_event_that_fits_two_stages_is_tried_in_both(spark):
+    # "ab" stands for an event that is both.
+    a, b = F.col("name").contains("a"), F.col("name").contains("b")
+    pat = Pattern.begin("a", a).one_or_more().followed_by("b", b)
+    assert _matches(spark, ["a", "ab"], pat) == [("match", ((0,), (1,)))]
+    three = Pattern.begin("a", a).one_or_more().next("b", b).next("c", F.col("name") == "c")
+    assert _matches(spark, ["a", "ab", "ab", "c"], three) == [("match", ((0, 1), (2,), (3,)))]
+
+
+def test_condition_on_earlier_events(spark):
+    rising = (Pattern.begin("up", F.lit(True)).times(3, None).consecutive().given(lambda last, name: name > last)
+              .remembering(F.col("name"), "", lambda last, name: name))
+    assert _matches(spark, list("abcbcba"), rising) == [("match", ((0, 1, 2),))]

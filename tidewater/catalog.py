@@ -52,6 +52,13 @@ JOBS = {
     "account_jdbc_upsert": (accounts.account_jdbc_upsert, accounts.ACCOUNT_JDBC_UPSERT_SQL),
     "async_account_enrichment": (accounts.async_account_enrichment, accounts.ASYNC_ACCOUNT_ENRICHMENT_SQL),
     "spend_report_upsert": (streams.spend_report_upsert, payments.HOURLY_SPEND_PER_ACCOUNT_SQL),
+    "purchase_attribution": (events.purchase_attribution, events.PURCHASE_ATTRIBUTION_SQL),
+    "reading_anomaly_scores": (cars.reading_anomaly_scores, cars.READING_ANOMALY_SCORES_SQL),
+    "stop_and_go_alerts": (cars.stop_and_go_alerts, None),
+    "split_payment_alerts": (payments.split_payment_alerts, None),
+    "strongly_connected_components": (graphs.strongly_connected_components, graphs.STRONGLY_CONNECTED_COMPONENTS_SQL),
+    "account_week_diff": (accounts.account_week_diff, accounts.ACCOUNT_WEEK_DIFF_SQL),
+    "search_terms": (weblogs.search_terms, None),
     "spend_by_current_tier": (streams.spend_by_current_tier, streams.SPEND_BY_CURRENT_TIER_SQL),
     "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
     "processing_time_window_counts": (streams.processing_time_window_counts, None),

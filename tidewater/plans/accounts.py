@@ -368,3 +368,36 @@ SELECT t.txn_id, t.account_id, t.amount, l.tier, l.country,
 FROM (SELECT DISTINCT txn_id, account_id, amount FROM card_txns) t
 LEFT JOIN (SELECT * FROM last WHERE op <> 'D') l ON t.account_id = l.account_id
 """
+
+
+def account_changes_between(changes: DataFrame, old: str, new: str) -> DataFrame:
+    """Accounts that were added, removed or changed between two instants, with the names of the changed columns.
+
+    One aggregation gives both tables: the last change of each account before either instant.
+    """
+    row = F.struct("op", *PROFILE)
+    last = changes.where(F.col("changed_at") < F.lit(new).cast("timestamp_ntz")).groupBy("account_id").agg(
+        F.max_by(row, F.when(F.col("changed_at") < F.lit(old).cast("timestamp_ntz"), change_order())).alias("a"), F.max_by(row, change_order()).alias("b"))
+    was, is_now = (F.coalesce(F.col(side)["op"] != "D", F.lit(False)) for side in ("a", "b"))
+    names = F.filter(F.array(*[F.when(~F.col("a")[c].eqNullSafe(F.col("b")[c]), F.lit(c)) for c in PROFILE]), lambda c: c.isNotNull())
+    diff = F.when(was & is_now, F.when(F.size(names) > 0, "changed")).when(was, "removed").when(is_now, "added")
+    return last.select("account_id", diff.alias("diff"), F.when(was & is_now, names).alias("changed_columns")).where(F.col("diff").isNotNull())
+
+
+def account_week_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What the week from 2026-03-02 altered in the account table."""
+    return account_changes_between(account_changes(spark, root), "2026-03-02 00:00:00", "2026-03-09 00:00:00")
+
+
+_TABLE_AT_SQL = """(SELECT * EXCLUDE n FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, change_id DESC) AS n
+   FROM account_changes WHERE changed_at < TIMESTAMP '{}') WHERE n = 1 AND op <> 'D')"""
+
+ACCOUNT_WEEK_DIFF_SQL = f"""
+SELECT * FROM (
+  SELECT COALESCE(a.account_id, b.account_id) AS account_id,
+         CASE WHEN a.account_id IS NULL THEN 'added' WHEN b.account_id IS NULL THEN 'removed' ELSE 'changed' END AS diff,
+         CASE WHEN a.account_id = b.account_id THEN list_filter([
+           {", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in PROFILE)}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM {_TABLE_AT_SQL.format("2026-03-02")} a FULL JOIN {_TABLE_AT_SQL.format("2026-03-09")} b USING (account_id))
+WHERE diff <> 'changed' OR len(changed_columns) > 0
+"""

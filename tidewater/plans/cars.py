@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import MICROS_PER_MINUTE, add_micros, epoch_micros, from_epoch_micros
+from tidewater.operators.gaussian import fit_gaussian
+from tidewater.operators.patterns import Pattern, match_pattern
 from tidewater.operators.ranking import extreme_row
 from tidewater.operators.scan import neighbour, running_aggregate
 from tidewater.operators.sequential import KeyedProcessor, sequential_scan
@@ -155,3 +157,38 @@ def top_speed_windowing(spark: SparkSession, root: str) -> DataFrame:
     r = r.select("car_id", "ts", "speed_kmh", "odometer_m")
     schema = "car_id long, fire_ts timestamp_ntz, ts timestamp_ntz, speed_kmh double, odometer_m double"
     return sequential_scan(r, ["car_id"], ["ts"], TopSpeedTrigger, schema)
+
+
+def reading_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log density of each reading under a normal distribution of speed and fuel rate; the lowest are the most unusual."""
+    r = readings(spark, root).where(F.col("speed_kmh").isNotNull() & F.col("fuel_lph").isNotNull())
+    fitted = fit_gaussian(r, ["speed_kmh", "fuel_lph"])
+    return r.select("car_id", "ts", "speed_kmh", "fuel_lph", fitted.log_density().alias("log_density"))
+
+
+READING_ANOMALY_SCORES_SQL = """
+WITH r AS (SELECT DISTINCT car_id, ts, speed_kmh AS s, fuel_lph AS f FROM car_telemetry WHERE speed_kmh IS NOT NULL AND fuel_lph IS NOT NULL),
+m AS (SELECT avg(s) AS ms, avg(f) AS mf, var_samp(s) AS vs, var_samp(f) AS vf, covar_samp(s, f) AS c FROM r)
+SELECT car_id, ts, s AS speed_kmh, f AS fuel_lph,
+       -0.5 * ((vf * (s - ms) ** 2 - 2 * c * (s - ms) * (f - mf) + vs * (f - mf) ** 2) / (vs * vf - c * c)
+               + ln(vs * vf - c * c) + 2 * ln(2 * pi())) AS log_density
+FROM r, m
+"""
+
+
+def stop_and_go_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Three stops in direct succession, each followed by moving off again, within ten minutes.
+
+    Only readings where a car stops or moves off matter to the pattern; every reading is numbered first, to count
+    those in between.
+    """
+    r = readings(spark, root).where(F.col("speed_kmh").isNotNull()).select("car_id", "ts", (F.col("speed_kmh") < 5).alias("standing"))
+    r = neighbour(r, ["car_id"], ["ts"], ["standing"], "previous")
+    r = running_aggregate(r, ["car_id"], ["ts"], {"number": ("sum", F.lit(1).cast("long"))})
+    changes = r.where(~F.col("standing").eqNullSafe(F.col("prev_standing")))
+    pattern = Pattern.begin("stop1", F.col("standing"))
+    for name, standing in (("go1", False), ("stop2", True), ("go2", False), ("stop3", True), ("go3", False)):
+        pattern.next(name, F.col("standing") == standing)
+    found = match_pattern(changes, ["car_id"], ["ts"], "number", "ts", pattern.within(10 * MICROS_PER_MINUTE)).where(F.col("kind") == "match")
+    return found.select("car_id", F.col("stop1_ts")[0].alias("start_ts"), F.col("go3_ts")[0].alias("end_ts"),
+                        (F.col("go3_ids")[0] - F.col("stop1_ids")[0] + 1).alias("n_readings"))

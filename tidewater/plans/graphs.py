@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import graph as G
+from tidewater.operators import messages as M
 from tidewater.sources.tables import read_table
 
 _GRAPH_SQL = """
@@ -468,3 +469,18 @@ def community_detection(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "nodes", ["node_id", "label"]).select(F.col("node_id").alias("id"), "label")
     out = G.community_detection(labels, G.materialize(both), iterations=10, delta=0.5)
     return out.select(F.col("id").alias("node_id"), "label", "score")
+
+
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes that can all reach each other, named by the smallest node_id among them."""
+    found = M.strongly_connected_components(vertices(spark, root), graph_pairs(spark, root))
+    return found.select(F.col("id").alias("node_id"), "component")
+
+
+STRONGLY_CONNECTED_COMPONENTS_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT src, dst FROM links
+           WHERE src IN (SELECT node_id FROM nodes) AND dst IN (SELECT node_id FROM nodes)),
+r(src, dst) AS (SELECT src, dst FROM p UNION SELECT r.src, p.dst FROM r JOIN p ON r.dst = p.src),
+s AS (SELECT a.src AS node_id, MIN(a.dst) AS least FROM r a JOIN r b ON b.src = a.dst AND b.dst = a.src GROUP BY 1)
+SELECT node_id, LEAST(node_id, COALESCE(least, node_id)) AS component FROM nodes LEFT JOIN s USING (node_id)
+"""

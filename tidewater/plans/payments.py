@@ -16,6 +16,7 @@ from tidewater.functions.text import trimmed
 from tidewater.functions.money import cents, exact_sum, from_cents
 from tidewater.functions.time import (MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND,
                                       add_micros, bucket_start, epoch_micros, seconds_between)
+from tidewater.operators.patterns import Pattern, match_pattern
 from tidewater.operators.ranking import extreme_row, global_ranks, top_n
 from tidewater.operators.scan import dense_sequence, fill, neighbour, running_aggregate
 from tidewater.sources.tables import account_changes, read_table, transactions
@@ -601,3 +602,27 @@ SELECT l.window_start, CASE WHEN f.n0 IS NULL THEN 0 ELSE 1 END + k AS firing, '
        COALESCE(f.n0, 0) + k AS n_txns, (COALESCE(f.c0, 0) + kc) / 100.0 AS total_amount
 FROM l LEFT JOIN f ON l.window_start = f.window_start
 """
+
+
+SPLIT_LIMIT_CENTS = 50_000
+
+
+def split_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Payments of at most 500.00 each that together exceed 500.00 within an hour.
+
+    Refunds and larger payments are left out before the search. An alert takes payments for as long as their sum stays
+    within the limit, and then the one that exceeds it.
+    """
+    t = transactions(spark, root, ["txn_id", "account_id", "ts", "amount"]).withColumn("cents", cents("amount"))
+    t = t.where((F.col("cents") > 0) & (F.col("cents") <= SPLIT_LIMIT_CENTS))
+    pattern = (Pattern.begin("within", F.lit(True)).one_or_more().given(lambda total, amount: total + amount <= SPLIT_LIMIT_CENTS)
+               .next("over", F.lit(True)).given(lambda total, amount: total + amount > SPLIT_LIMIT_CENTS)
+               .remembering(F.col("cents"), 0, lambda total, amount: total + amount).within(MICROS_PER_HOUR - 1))
+    # The pattern knows events by their id: with the amount beside it, a match can be added up.
+    event = t.select("account_id", "ts", "txn_id", "cents", F.struct("txn_id", "cents").alias("payment"))
+    found = match_pattern(event, ["account_id"], ["ts", "txn_id"], "payment", "ts", pattern).where(F.col("kind") == "match")
+    parts, last = F.col("within_ids"), F.col("over_ids")[0]
+    total = F.aggregate(parts, last["cents"], lambda a, p: a + p["cents"])
+    return found.select("account_id", parts[0]["txn_id"].alias("first_txn_id"), last["txn_id"].alias("last_txn_id"),
+                        F.col("within_ts")[0].alias("first_ts"), F.col("over_ts")[0].alias("last_ts"),
+                        (F.size(parts) + 1).cast("long").alias("n_txns"), from_cents(total).alias("total_amount"))

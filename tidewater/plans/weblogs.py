@@ -6,7 +6,7 @@ the chunked per-key scans so that address is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import MICROS_PER_MINUTE, add_micros, epoch_micros
@@ -105,3 +105,21 @@ k AS (SELECT *, SUM(st) OVER (PARTITION BY ip ORDER BY request_ts, log_file, lin
 SELECT ip, MIN(request_ts) AS session_start, MAX(request_ts) + INTERVAL 30 MINUTE AS session_end,
        COUNT(*) AS n_requests, COUNT(DISTINCT split_part(path, '?', 1)) AS n_pages FROM k GROUP BY ip, sid
 """
+
+
+def form_decoded(value: Column) -> Column:
+    """Text of a form-encoded value: + is a space, %hh a byte of UTF-8. Null if an escape is broken or the bytes are no UTF-8."""
+    pieces = F.split(F.translate(value, "+", " "), "%")
+    as_hex = lambda text: F.hex(F.encode(text, "UTF-8"))
+    escaped = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda p: F.concat(F.substring(p, 1, 2), as_hex(F.substring(p, 3, 1 << 30))))
+    whole = F.when(~value.rlike("%(?![0-9A-Fa-f]{2})"), F.unhex(F.concat(as_hex(pieces[0]), F.array_join(escaped, ""))))
+    return F.try_validate_utf8(whole.cast("string"))
+
+
+def search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """What visitors search for: searches and visitors per term, from the parameters named q."""
+    query = F.regexp_extract("path", r"(?s)^[^?]*\?(.*)$", 1)
+    asked = access_log_parse(spark, root).where(F.col("path").contains("?")).select("ip", F.explode(F.split(query, "&")).alias("parameter"))
+    terms = asked.where(F.col("parameter").startswith("q=")).select("ip", form_decoded(F.expr("substring(parameter, 3)")).alias("text"))
+    terms = terms.select("ip", F.regexp_replace(F.lower("text"), r"(?U)^\s+|\s+$", "").alias("term")).where(F.col("term") != "")
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_searches"), F.count_distinct("ip").alias("n_visitors"))
