@@ -2,6 +2,8 @@
 
 import os
 import random
+from decimal import Decimal
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -9,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from oracle import assert_same
-from tidewater.plans import devices, payments
+from tidewater.plans import accounts, devices, events, payments, streams
 from tidewater.streaming import alerts
-from tidewater.streaming.ordered import mark_end, with_end
+from tidewater.streaming.ordered import SLOT, mark_end, with_end
 from tidewater.streaming.sources import table_stream
 from tidewater.streaming.tiers import _TierSpend
+from tidewater.streaming.two_inputs import attribute_purchases
 
 
 def write_part(table, folder, i):
@@ -27,6 +30,7 @@ CASES = {
     "fraud": (alerts.fraud_alert_stream, "card_txns", "ts", payments.fraud_alerts, []),
     "expiring counts": (alerts.expiring_count_stream, "card_txns", "ts", payments.account_ttl_counts, []),
     "running totals": (alerts.running_total_stream, "card_txns", "ts", payments.running_totals, ["amount"]),
+    "purchases": (partial(attribute_purchases, delay="6 days", slot=24 * SLOT), "events", "ts", events.purchase_attribution, []),
     "idle devices": (alerts.idle_alert_stream, "machine_events", "event_ts", devices.device_idle_alerts, ["next_event_ts"]),
 }
 
@@ -93,3 +97,21 @@ def test_shuffled_stream_equals_batch(spark, small_root, tmp_path, name):
     found = spark.read.parquet(str(tmp_path / "out"))
     assert_same(found, expected.toPandas())
     assert name == "fraud" or 0 < before < found.count()
+
+
+@pytest.mark.parametrize("folder", ["small_root", "odd_root"])
+def test_payment_authorizations(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    limits = {r["txn_id"]: r["credit_limit"] for r in accounts.txn_account_asof(spark, root).collect()}
+    paid = accounts.txn_fx_asof(spark, root).orderBy("account_id", "ts", "txn_id").collect()
+    used, expected = {}, []
+    for r in paid:
+        usd = Decimal(str(r["amount"])) * Decimal(str(r["usd_per_unit"]))
+        day, limit = (r["account_id"], r["ts"].date()), limits.get(r["txn_id"])
+        before = used.get(day, Decimal(0))
+        approved = usd < 0 or (limit is not None and before + usd <= Decimal(str(limit)))
+        used[day] = before + usd * approved
+        expected.append((r["txn_id"], r["account_id"], r["ts"], float(usd), limit, float(before), approved))
+    columns = ["txn_id", "account_id", "ts", "amount_usd", "credit_limit", "used_usd", "approved"]
+    assert_same(streams.payment_authorizations(spark, root), pd.DataFrame(expected, columns=columns))
+    assert {r[-1] for r in expected} == {True, False}

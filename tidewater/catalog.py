@@ -59,6 +59,7 @@ JOBS = {
     "strongly_connected_components": (graphs.strongly_connected_components, graphs.STRONGLY_CONNECTED_COMPONENTS_SQL),
     "account_week_diff": (accounts.account_week_diff, accounts.ACCOUNT_WEEK_DIFF_SQL),
     "search_terms": (weblogs.search_terms, None),
+    "payment_authorizations": (streams.payment_authorizations, None),
     "spend_by_current_tier": (streams.spend_by_current_tier, streams.SPEND_BY_CURRENT_TIER_SQL),
     "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
     "processing_time_window_counts": (streams.processing_time_window_counts, None),
