@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import dense_sequence, fill, neighbour, running_aggregate
+from tidewater.operators.scan import chunk, dense_sequence, fill, neighbour, running_aggregate
 
 
 def _frame(spark, n=3000, seed=7):
@@ -82,3 +82,10 @@ def test_hot_null_key_keeps_its_carry(spark):
     whole = running_aggregate(rows, ["k"], ["t"], {"n": ("sum", F.lit(1))}, chunk_rows=10**9)
     assert (_collect(cut, ["n"])["n"] == _collect(whole, ["n"])["n"]).all()
     assert cut.where("k is null").agg(F.max("n")).first()[0] == 400
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_one_far_off_value_does_not_fill_a_chunk(spark, keys):
+    rows = spark.range(2000).select(F.lit("hot").alias("k"), F.when(F.col("id") == 7, 1e15).otherwise(F.col("id") * 0.001).alias("t"), "id")
+    sizes = [r["count"] for r in chunk(rows, keys, ["t"], 100).df.groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 100 and len(sizes) <= 41

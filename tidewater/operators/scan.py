@@ -19,13 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_dir
+
 CHUNK = "_chunk"
 
 # Rows of one key per chunk; a key with more rows is cut into several chunks.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 ROWS_PER_CHUNK_CONF = "tidewater.scan.rowsPerChunk"
-# Chunks per hot key are over-provisioned so uneven time density still gives bounded chunks.
-OVERSPLIT = 4
+# Chunks are planned smaller than the target, as the quantiles that part them are approximate.
+OVERSPLIT = 2
 # Most hot keys whose bucketing table is broadcast; beyond it the table is shuffle-joined.
 MAX_BROADCAST_HOT_KEYS = 100_000
 
@@ -83,11 +85,11 @@ def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows:
           stats_from: DataFrame | None = None) -> Chunked:
     """Tag each row with a chunk number that is contiguous in ``order`` within its key.
 
-    Keys with at most ``chunk_rows`` rows form one chunk. A larger key is cut
-    into equal-width buckets of its first order column (about ``OVERSPLIT``
-    times as many as its row count needs). The chunk is a pure function of the
-    row and of per-key statistics, so every use of it agrees, also on retries.
-    One aggregate pass finds the hot keys; only their statistics are kept.
+    Keys with at most ``chunk_rows`` rows form one chunk. A larger key is cut at
+    approximate quantiles of its first order column, so its chunks hold about as many
+    rows each, however unevenly the values lie; only rows that are equal in that column can't be
+    parted. The quantiles are stored before use: every use of a chunk number agrees, also on retries.
+    One aggregate pass finds the hot keys, a second one their quantiles.
     ``stats_from`` (rows with the same keys and first order column, such as the
     input of an earlier scan in a chain) supplies the statistics instead of
     ``df``, so chained scans agree on chunks and do not recompute each other.
@@ -96,32 +98,32 @@ def chunk(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows:
     target = chunk_rows or rows_per_chunk(df)
     pos = _position(df, order[0])
     source = stats_from if stats_from is not None else df
-    spos = _position(source, order[0])
-    stats = (source.groupBy(*keys) if keys else source.groupBy()).agg(
-        F.count(F.lit(1)).alias("_cs_n"), F.min(spos).alias("_cs_lo"), F.max(spos).alias("_cs_hi"))
-    hot = stats.where(F.col("_cs_n") > target).withColumn("_cs_nb", F.ceil(F.col("_cs_n") * OVERSPLIT / target))
-    bucket_of = F.least(F.col("_cs_nb") - 1,
-                        F.floor((pos - F.col("_cs_lo")) * F.col("_cs_nb") / (F.col("_cs_hi") - F.col("_cs_lo") + 1)))
-    if not keys:
-        # One global key: its statistics are three scalars.
-        row = hot.first()
-        if row is None:
-            return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), keys, None, 1)
-        n, lo, hi, nb = row["_cs_n"], row["_cs_lo"], row["_cs_hi"], row["_cs_nb"]
-        b = F.least(F.lit(nb - 1), F.floor((pos - F.lit(lo)) * nb / F.lit(hi - lo + 1)))
-        return Chunked(df.withColumn(CHUNK, F.coalesce(b, F.lit(0)).cast("long")), keys, hot, int(nb))
-    table = hot.select(*[F.col(k).alias(f"_cs_k{i}") for i, k in enumerate(keys)], "_cs_nb", "_cs_lo", "_cs_hi")
-    sizes = table.agg(F.count(F.lit(1)).alias("n"), F.sum("_cs_nb").alias("chunks")).first()
-    if not sizes["n"]:
+    names = [f"_cs_k{i}" for i in range(len(keys))]
+    placed = source.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], _position(source, order[0]).alias("_cs_at"))
+    hot = placed.groupBy(*names).agg(F.count(F.lit(1)).alias("_cs_n")).where(F.col("_cs_n") > target)
+    n_hot, most = hot.agg(F.count(F.lit(1)), F.max("_cs_n")).first()
+    if not n_hot:
         return Chunked(df.withColumn(CHUNK, F.lit(0).cast("long")), keys, None, 1)
-    n_chunks = int(sizes["chunks"])
-    small = sizes["n"] <= MAX_BROADCAST_HOT_KEYS
-    joined = df.join(F.broadcast(table) if small else table,
-                     [df[k].eqNullSafe(table[f"_cs_k{i}"]) for i, k in enumerate(keys)], "left")
-    tag = F.when(F.col("_cs_nb").isNull(), F.lit(0)).otherwise(F.coalesce(bucket_of, F.lit(0)))
-    tagged = joined.withColumn(CHUNK, tag.cast("long")).drop(
-        *[f"_cs_k{i}" for i in range(len(keys))], "_cs_nb", "_cs_lo", "_cs_hi")
-    return Chunked(tagged, keys, table, n_chunks)
+    pieces = -(-OVERSPLIT * most // target)
+    cuts = F.percentile_approx("_cs_at", [i / pieces for i in range(1, pieces)], max(10_000, 10 * pieces)).alias("_cs_cuts")
+    if not keys:
+        values = placed.agg(cuts).first()[0] or []
+        tagged = df.withColumn(CHUNK, _piece(F.lit(values).cast("array<double>"), pos, pieces))
+        return Chunked(tagged, keys, hot, pieces)
+    small = n_hot <= MAX_BROADCAST_HOT_KEYS
+    side = lambda t: F.broadcast(t) if small else t
+    mine = hot.withColumnsRenamed({n: f"{n}_" for n in names})
+    hot_rows = placed.join(side(mine), [placed[n].eqNullSafe(mine[f"{n}_"]) for n in names], "left_semi")
+    checkpoint_dir(df.sparkSession)
+    table = hot_rows.groupBy(*names).agg(cuts).checkpoint(eager=True)
+    joined = df.join(side(table), [df[k].eqNullSafe(table[n]) for k, n in zip(keys, names)], "left")
+    return Chunked(joined.withColumn(CHUNK, _piece(F.col("_cs_cuts"), pos, pieces)).drop(*names, "_cs_cuts"), keys, table, n_hot * pieces)
+
+
+def _piece(cuts: Column, pos: Column, pieces: int) -> Column:
+    """How many of the ascending cuts are at or below pos, by binary search; 0 where either is null."""
+    steps = F.array(*[F.lit(1 << i) for i in range(pieces.bit_length() - 1, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get(cuts, i + step - 1) <= pos, i + step).otherwise(i)).cast("long")
 
 
 def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str],
