@@ -84,3 +84,12 @@ def test_cache_encodes_only_new_texts(spark, tmp_path, library):
     other = os.path.join(os.path.dirname(tokenizer_path()), "piece_bpe_32k.model")
     assert count_tokens(docs, other, cache).count() == 4
     assert spark.read.parquet(cache).count() == 6
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" * 1_000_000, "end." + "\n" * 1_000_000 + "Start <|endoftext|>"])
+def test_very_long_runs_of_one_character(spark, library, text, tmp_path):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = library.encode(text, add_special_tokens=False).ids
+    row = encode_texts(docs, tokenizer_path(), with_text=True).first()
+    assert struct.unpack(f"<{row['n_tokens']}I", row["ids"]) == tuple(ids) and row["decoded"] == text
+    assert count_tokens(docs, tokenizer_path(), str(tmp_path / "cache")).first()["n_tokens"] == len(ids)

@@ -36,6 +36,7 @@ class ByteLevelBpe:
     def __init__(self, content: dict):
         import tiktoken
 
+        self._content = content
         letters = _byte_letters()
         special = {x["content"]: x["id"] for x in content["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
@@ -56,7 +57,20 @@ class ByteLevelBpe:
         return plain and ids == sorted(ids) and not model.get("ignore_merges") and not model.get("dropout")
 
     def encode(self, text: str) -> list[int]:
-        return self._encoding.encode(text, allowed_special="all", disallowed_special=())
+        try:
+            return self._encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # its pattern search gives up on white space of half a million characters
+            return _library(json.dumps(self._content)).encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def _library(content: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 @lru_cache(maxsize=2)
@@ -79,11 +93,7 @@ def token_counter(content: bytes):
     if described["model"].get("merges") and ByteLevelBpe.fits(described):
         encode = ByteLevelBpe(described).encode
         return lambda text: len(encode(text))
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _library(content.decode())
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
