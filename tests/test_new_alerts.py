@@ -78,3 +78,24 @@ def test_form_decoding(spark):
     values = ["", "a+b%2Bc", "%C3%a9t%C3%A9", "100%", "%4", "%zz", "%C3", "%00", "%25%32%35", "é%20中", "+"]
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", weblogs.form_decoded(F.col("v"))).collect()
     assert dict(map(tuple, rows)) == dict(zip(values, ["", "a b+c", "été", None, None, None, None, "\x00", "%25", "é 中", " "]))
+
+
+def test_refund_allocation(spark, root):
+    open_charges, expected = defaultdict(list), []
+    sql = "SELECT DISTINCT account_id, ts, txn_id, upper(trim(currency)), CAST(round(amount * 100) AS BIGINT) FROM '{root}/card_txns.parquet' ORDER BY 1, 2, 3"
+    for account, rows in groups(root, sql).items():
+        for _, txn, currency, cents in rows:
+            queue = open_charges[account, currency]
+            if cents > 0:
+                queue.append([txn, cents])
+            left = -cents
+            while left > 0 and queue:
+                part = min(left, queue[0][1])
+                expected.append((txn, queue[0][0], account, currency, part / 100))
+                left, queue[0][1] = left - part, queue[0][1] - part
+                if not queue[0][1]:
+                    queue.pop(0)
+            if left > 0:
+                expected.append((txn, None, account, currency, left / 100))
+    assert sorted(map(tuple, payments.refund_allocation(spark, root).collect()), key=repr) == sorted(expected, key=repr)
+    assert {r[1] is None for r in expected} == {True, False}

@@ -60,6 +60,11 @@ JOBS = {
     "account_week_diff": (accounts.account_week_diff, accounts.ACCOUNT_WEEK_DIFF_SQL),
     "search_terms": (weblogs.search_terms, None),
     "payment_authorizations": (streams.payment_authorizations, None),
+    "brand_sales_swings": (tpch.brand_sales_swings, tpch.BRAND_SALES_SWINGS_SQL),
+    "car_speed_by_minute": (cars.car_speed_by_minute, cars.CAR_SPEED_BY_MINUTE_SQL),
+    "log_message_templates": (logs.log_message_templates, logs.LOG_MESSAGE_TEMPLATES_SQL),
+    "refund_allocation": (payments.refund_allocation, None),
+    "song_recommendations": (music.song_recommendations, music.SONG_RECOMMENDATIONS_SQL),
     "spend_by_current_tier": (streams.spend_by_current_tier, streams.SPEND_BY_CURRENT_TIER_SQL),
     "saved_state_read": (streams.saved_state_read, streams.SAVED_STATE_SQL),
     "processing_time_window_counts": (streams.processing_time_window_counts, None),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_dir
 
 MAX_DOUBLE = 1.7976931348623157e308
+PAIR_BLOCK = 2_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -81,16 +82,26 @@ def triangles(edges: DataFrame) -> DataFrame:
     return closed.select(s[0].alias("a"), s[1].alias("b"), s[2].alias("c"))
 
 
+def member_pairs(members: DataFrame, group: str, member: str, carried: list[str] | None = None) -> DataFrame:
+    """Pairs ``u < v`` of members of the same group, one row for each group that they share.
+
+    A large group is dealt into blocks of about ``PAIR_BLOCK`` members, and each two blocks meet in a task
+    of their own choice, so that a hub's pairs come from many tasks. ``carried`` columns come from u's row.
+    """
+    rows = members.select(F.col(group).alias("w"), F.col(member).alias("u"), *(carried or []))
+    sizes = rows.groupBy("w").agg(F.ceil(F.count(F.lit(1)) / PAIR_BLOCK).alias("_n"))
+    rows = rows.join(sizes, "w").withColumns({"_own": F.pmod(F.xxhash64("u"), F.col("_n")), "_all": F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)})
+    left = rows.select("w", "u", *(carried or []), F.col("_own").alias("_a"), F.explode("_all").alias("_b"))
+    right = rows.select("w", F.col("u").alias("v"), F.explode("_all").alias("_a"), F.col("_own").alias("_b"))
+    return left.join(right, ["w", "_a", "_b"]).where(F.col("u") < F.col("v")).drop("_a", "_b")
+
+
 def shared_neighbour_pairs(neighbours: DataFrame, weight_col: str | None = None) -> DataFrame:
     """Pairs ``u < v`` with a common neighbour: ``shared`` count (and summed weight).
 
-    One row per (pair, common neighbour) is produced by a self-join on the
-    neighbour and combined map-side by the aggregate; a hub's pair generation
-    is split across tasks by Spark's skew-join handling.
+    One row per (pair, common neighbour) is produced and combined map-side by the aggregate.
     """
-    left = neighbours.select(F.col("a").alias("w"), F.col("b").alias("u"), *([weight_col] if weight_col else []))
-    right = neighbours.select(F.col("a").alias("w"), F.col("b").alias("v"))
-    pairs = left.join(right, "w").where(F.col("u") < F.col("v"))
+    pairs = member_pairs(neighbours, "a", "b", [weight_col] if weight_col else None)
     aggs = [F.count(F.lit(1)).alias("shared")]
     if weight_col:
         aggs.append(F.sum(weight_col).alias("weight"))
@@ -167,13 +178,13 @@ def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
         nxt = materialize(nxt)
         if nxt.limit(1).count() == 0:
             break
-        seen = materialize(seen.unionByName(nxt))
+        seen = seen.unionByName(nxt)
         frontier = nxt
     return seen
 
 
 def transitive_closure(pairs: DataFrame) -> DataFrame:
-    """All ``(src, dst)`` joined by a directed path of one or more pairs (semi-naive)."""
+    """All ``(src, dst)`` joined by a directed path of one or more pairs; a round writes only its new ones."""
     edges = materialize(pairs.select("src", "dst").distinct())
     closure = edges
     delta = edges
@@ -185,7 +196,7 @@ def transitive_closure(pairs: DataFrame) -> DataFrame:
         step = materialize(step)
         if step.limit(1).count() == 0:
             break
-        closure = materialize(closure.unionByName(step))
+        closure = closure.unionByName(step)
         delta = step
     return closure
 

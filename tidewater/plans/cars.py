@@ -192,3 +192,26 @@ def stop_and_go_alerts(spark: SparkSession, root: str) -> DataFrame:
     found = match_pattern(changes, ["car_id"], ["ts"], "number", "ts", pattern.within(10 * MICROS_PER_MINUTE)).where(F.col("kind") == "match")
     return found.select("car_id", F.col("stop1_ts")[0].alias("start_ts"), F.col("go3_ts")[0].alias("end_ts"),
                         (F.col("go3_ids")[0] - F.col("stop1_ids")[0] + 1).alias("n_readings"))
+
+
+def car_speed_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Speed of each car at every full minute, on a straight line between readings at most ten minutes apart."""
+    r = readings(spark, root).where(F.col("speed_kmh").isNotNull()).select("car_id", "ts", "speed_kmh")
+    r = neighbour(r, ["car_id"], ["ts"], ["ts", "speed_kmh"], "next").withColumns({"at": epoch_micros("ts"), "until": epoch_micros("next_ts")})
+    near = F.coalesce(F.col("until") - F.col("at") <= 10 * MICROS_PER_MINUTE, F.lit(False))
+    # A reading answers for the minutes from its own time up to the next reading.
+    first, last = F.ceil(F.col("at") / MICROS_PER_MINUTE), F.floor(F.when(near, F.col("until") - 1).otherwise(F.col("at")) / MICROS_PER_MINUTE)
+    m = r.where(first <= last).withColumn("minute", F.explode(F.sequence(first, last))).withColumn("minute", F.col("minute") * MICROS_PER_MINUTE)
+    slope = (F.col("next_speed_kmh") - F.col("speed_kmh")) / (F.col("until") - F.col("at"))
+    speed = F.when(F.col("minute") == F.col("at"), F.col("speed_kmh")).otherwise(F.col("speed_kmh") + slope * (F.col("minute") - F.col("at")))
+    return m.select("car_id", from_epoch_micros("minute").alias("minute"), speed.alias("speed_kmh"))
+
+
+CAR_SPEED_BY_MINUTE_SQL = """
+WITH r AS (SELECT *, lead(ts) OVER w AS t2, lead(speed_kmh) OVER w AS s2
+           FROM (SELECT DISTINCT car_id, ts, speed_kmh FROM car_telemetry WHERE speed_kmh IS NOT NULL) WINDOW w AS (PARTITION BY car_id ORDER BY ts)),
+m AS (SELECT *, unnest(generate_series(date_trunc('minute', ts), CASE WHEN t2 <= ts + INTERVAL 10 MINUTE THEN t2 ELSE ts END, INTERVAL 1 MINUTE)) AS minute FROM r)
+SELECT car_id, minute, CASE WHEN minute = ts THEN speed_kmh
+                            ELSE speed_kmh + (s2 - speed_kmh) * (epoch_us(minute) - epoch_us(ts)) / (epoch_us(t2) - epoch_us(ts)) END AS speed_kmh
+FROM m WHERE minute = ts OR (minute > ts AND minute < t2)
+"""

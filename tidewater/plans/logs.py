@@ -8,7 +8,7 @@ the chunked per-key scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import whitespace_split, word_tokens
@@ -204,3 +204,26 @@ w AS (SELECT unnest(regexp_split_to_array(lower(message), '[^a-z0-9_]+')) AS wor
 wc AS (SELECT word, COUNT(*) AS c FROM w WHERE word <> '' GROUP BY 1)
 SELECT word, k AS firing, LEAST(10, 5 * k) AS n FROM wc, range(1, c // 5 + 1) r(k)
 """
+
+
+def message_template(message) -> Column:
+    """First line of a message with quoted text as '?' and words that hold a digit as #."""
+    line = F.regexp_replace(F.substring_index(message, "\n", 1), "'[^']*'", "'?'")
+    return F.regexp_replace(line, r"(?<![\p{L}\p{Nd}])\p{L}*+\p{Nd}[\p{L}\p{Nd}]*+", "#")
+
+
+def log_message_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of log message by level: how often, by how many users, since when and until when."""
+    records = log_ingest(spark, root).where(F.col("message").isNotNull())
+    return records.groupBy(F.upper("event_type").alias("level"), message_template("message").alias("template")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_distinct("user").alias("n_users"),
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+
+
+LOG_MESSAGE_TEMPLATES_SQL = r"""
+SELECT upper(event_type) AS level,
+       regexp_replace(regexp_replace(split_part(message, chr(10), 1), '''[^'']*''', '''?''', 'g'),
+                      '[\p{L}\p{Nd}]*\p{Nd}[\p{L}\p{Nd}]*', '#', 'g') AS template,
+       COUNT(*) AS n_records, COUNT(DISTINCT "user") AS n_users, MIN(event_time) AS first_time, MAX(event_time) AS last_time
+FROM (""" + LOG_INGEST_SQL + """) WHERE message IS NOT NULL GROUP BY 1, 2
+"""

@@ -626,3 +626,32 @@ def split_payment_alerts(spark: SparkSession, root: str) -> DataFrame:
     return found.select("account_id", parts[0]["txn_id"].alias("first_txn_id"), last["txn_id"].alias("last_txn_id"),
                         F.col("within_ts")[0].alias("first_ts"), F.col("over_ts")[0].alias("last_ts"),
                         (F.size(parts) + 1).cast("long").alias("n_txns"), from_cents(total).alias("total_amount"))
+
+
+def refund_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Set each refund off against the account's oldest charges that are not yet refunded, per currency.
+
+    Lay all charges of an account end to end. Refunds then use up that line from its start, and never get past the
+    charges made so far: with running sums C of charges and R of refunds, a refund ends at R plus the least C - R up to it, or
+    at R if no earlier refund went short. The ends of charges and refunds cut the line into pieces, each of which belongs to
+    one charge and one refund.
+    """
+    key = ["account_id", "currency"]
+    t = transactions(spark, root, ["txn_id", "account_id", "ts", "currency", "amount"])
+    t = t.select("txn_id", "account_id", "ts", F.upper(trimmed("currency")).alias("currency"), cents("amount").alias("cents"))
+    sums = running_aggregate(t, key, ORDER, {"charged": ("sum", F.greatest("cents", F.lit(0))), "refunded": ("sum", F.greatest(-F.col("cents"), F.lit(0)))})
+    is_refund = F.col("cents") < 0
+    short = F.when(is_refund, F.col("charged") - F.col("refunded"))
+    sums = running_aggregate(sums, key, ORDER, {"short": ("min", short)}, inclusive=False, stats_from=t)
+    none_yet = F.least(F.coalesce("short", F.lit(0)), F.lit(0))
+    ends = sums.withColumns({"begin": F.col("refunded") + F.col("cents") + none_yet, "end": F.col("refunded") + F.least(none_yet, F.col("charged") - F.col("refunded"))})
+    refunds = ends.where(is_refund)
+    cuts = (sums.where(F.col("cents") > 0).select(*key, F.col("charged").alias("at"), F.col("txn_id").alias("charge"), F.lit(None).cast("long").alias("refund"))
+            .unionByName(refunds.where("end > begin").select(*key, F.col("end").alias("at"), F.lit(None).cast("long").alias("charge"), F.col("txn_id").alias("refund")))
+            .groupBy(*key, "at").agg(F.max("charge").alias("charge"), F.max("refund").alias("refund")))
+    pieces = neighbour(cuts, key, ["at"], ["at"], "previous")
+    pieces = fill(pieces, key, ["at"], {"charge_id": F.col("charge"), "refund_id": F.col("refund")}, "backward", stats_from=cuts)
+    paid_back = pieces.where(F.col("refund_id").isNotNull()).select(
+        "refund_id", "charge_id", *key, (F.col("at") - F.coalesce("prev_at", F.lit(0))).alias("cents"))
+    rest = refunds.select(F.col("txn_id").alias("refund_id"), F.lit(None).cast("long").alias("charge_id"), *key, (-F.col("cents") - (F.col("end") - F.col("begin"))).alias("cents"))
+    return paid_back.unionByName(rest.where(F.col("cents") > 0)).select("refund_id", "charge_id", *key, from_cents("cents").alias("amount"))
