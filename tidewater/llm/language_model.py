@@ -37,6 +37,9 @@ _BORDER = 255  # in no UTF-8 text; stands before and after each text
 _LEVELS = 33
 _TRUST = (1.0, 2.5, 4.5)  # log odds of the word so far that part the mixer's gates
 _GATES = (PREDICTORS + 1) * (len(_TRUST) + 1)
+_STEPS = 1 << 14  # of mixed log odds between -12 and 12, for which costs are worked out once
+_SUMS = 16
+_AT_ONCE = 1 << 14  # grams whose arrays fit a core's cache together
 _HELD_KEYS = 3_000_000
 
 
@@ -145,7 +148,7 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Mixer:
-    """Weights by bit place, number of known contexts and how sure the word so far is, and the correction by bit place and level."""
+    """Weights by predictor and gate (bit place, number of known contexts, how sure the word so far is), and the correction by bit place and level."""
 
     weights: np.ndarray
     correction: np.ndarray
@@ -153,19 +156,30 @@ class Mixer:
     @staticmethod
     def new() -> Mixer:
         levels = np.linspace(-8, 8, _LEVELS)
-        return Mixer(np.full((8 * _GATES, PREDICTORS), 0.4), np.tile(1 / (1 + np.exp(-levels)), (8, 1)))
+        return Mixer(np.full((PREDICTORS, 8 * _GATES), 0.4, dtype=np.float32), np.tile(1 / (1 + np.exp(-levels)), (8, 1)))
 
 
 def _inputs(gram: np.ndarray, odds: np.ndarray, slot_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Bit place, the predictors' log odds, the gate and the bit of each gram, one place after another."""
-    columns = []
+    """Bit place, the predictors' log odds (one row each), the gate and the bit of each gram, one place after another."""
+    x = np.empty((PREDICTORS, len(gram)), dtype=np.float32)
     for place, order, slot, bit in _slots(gram, slot_bits):
-        columns.append(odds[slot].astype(np.float32))
+        x[order] = odds[slot]
         if order == PREDICTORS - 1:
-            x = np.stack(columns, axis=1)
-            columns = []
-            trust = sum((np.abs(x[:, -1]) > level).astype(np.int64) for level in _TRUST)
-            yield place, x, place * _GATES + (x != 0).sum(axis=1) * (len(_TRUST) + 1) + trust, bit
+            gate = np.full(len(gram), place * _GATES, dtype=np.int64)
+            for row in x:
+                gate += (row != 0) * (len(_TRUST) + 1)
+            sure = np.abs(x[-1])
+            for level in _TRUST:
+                gate += sure > level
+            yield place, x, gate, bit
+
+
+def _mixed(weights: np.ndarray, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """The predictors' log odds, added up with the weights of each gate."""
+    total = weights[0][gate] * x[0]
+    for order in range(1, PREDICTORS):
+        total += weights[order][gate] * x[order]
+    return total
 
 
 def _corrected(mixed: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -184,33 +198,50 @@ def _train_rows(batches: Iterator[pa.RecordBatch], odds, mixer: Mixer, slot_bits
             code, gram = pd.factorize(_grams(block)[0])
             n = np.bincount(code, minlength=len(gram)).astype(np.float32)
             read += len(code)
+            cuts = np.linspace(0, len(gram), 9).astype(int)
             for place, x, gate, bit in _inputs(gram, odds.value, slot_bits):
-                for part in np.array_split(np.arange(len(gram)), 8):
-                    mixed = (weights[gate[part]] * x[part]).sum(axis=1)
-                    p = 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
-                    for order in range(PREDICTORS):  # a damped Newton step for each gate
-                        value = x[part, order]
-                        slope = np.bincount(gate[part], n[part] * (bit[part] - p) * value, len(weights))
-                        bend = np.bincount(gate[part], n[part] * np.maximum(p * (1 - p), 0.01) * value**2, len(weights))
-                        weights[:, order] += 0.25 * slope / (bend + 10)
-                level = np.rint((np.clip((weights[gate] * x).sum(axis=1), -8, 8) + 8) * ((_LEVELS - 1) / 16)).astype(np.int64)
+                own = slice(place * _GATES, (place + 1) * _GATES)
+                for part in map(slice, cuts[:-1], cuts[1:]):
+                    p = 1 / (1 + np.exp(-np.clip(_mixed(weights, x[:, part], gate[part]), -12, 12)))
+                    at, miss, spread = gate[part] - own.start, n[part] * (bit[part] - p), n[part] * np.maximum(p * (1 - p), 0.01)
+                    for order, value in enumerate(x[:, part]):  # a damped Newton step for each gate
+                        slope, bend = np.bincount(at, miss * value, _GATES), np.bincount(at, spread * value * value, _GATES)
+                        weights[order, own] += 0.25 * slope / (bend + 10)
+                level = np.rint((np.clip(_mixed(weights, x, gate), -8, 8) + 8) * ((_LEVELS - 1) / 16)).astype(np.int64)
                 seen[0, place] += np.bincount(level, n * bit, _LEVELS)
                 seen[1, place] += np.bincount(level, n, _LEVELS)
     if read:
-        yield pa.record_batch({"read": pa.array([read], pa.int64()), "weights": pa.array([weights.tobytes()]), "seen": pa.array([seen.tobytes()])})
+        yield _learned(read, weights * float(read), seen)
 
 
-def _trained(texts: DataFrame, odds, mixer: Mixer, slot_bits: int) -> Mixer:
-    rows = texts.mapInArrow(partial(_train_rows, odds=odds, mixer=mixer, slot_bits=slot_bits), "read long, weights binary, seen binary")
-    total, weights, seen = 0, np.zeros_like(mixer.weights), np.zeros((2, 8, _LEVELS))
-    for row in rows.toLocalIterator():
-        total += row["read"]
-        weights += row["read"] * np.frombuffer(row["weights"]).reshape(weights.shape)
+def _learned(read: int, weights: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"read": pa.array([read], pa.int64()), "weights": pa.array([weights.astype(np.float64).tobytes()]),
+                            "seen": pa.array([seen.tobytes()])})
+
+
+def _added(rows: Iterator[dict]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The sums of what several tasks learned."""
+    read, weights, seen = 0, np.zeros((PREDICTORS, 8 * _GATES)), np.zeros((2, 8, _LEVELS))
+    for row in rows:
+        read += row["read"]
+        weights += np.frombuffer(row["weights"]).reshape(weights.shape)
         seen += np.frombuffer(row["seen"]).reshape(seen.shape)
-    if not total:
+    return read, weights, seen
+
+
+def _added_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _learned(*_added(row for batch in batches for row in batch.to_pylist()))
+
+
+def _trained(texts: DataFrame, odds, mixer: Mixer, slot_bits: int) -> Mixer:
+    """The mixer after one more pass over the texts. All tasks learn at once; a few others add up their small results."""
+    schema = "read long, weights binary, seen binary"
+    learned = texts.mapInArrow(partial(_train_rows, odds=odds, mixer=mixer, slot_bits=slot_bits), schema)
+    read, weights, seen = _added(learned.repartition(_SUMS).mapInArrow(_added_rows, schema).collect())
+    if not read:
         return mixer
     start = Mixer.new().correction
-    return replace(mixer, weights=weights / total, correction=(seen[0] + 20 * start) / (seen[1] + 20))
+    return replace(mixer, weights=(weights / read).astype(np.float32), correction=(seen[0] + 20 * start) / (seen[1] + 20))
 
 
 # ------------------------------------------------------------------ scores
@@ -236,20 +267,23 @@ class GramCosts:
         self.mixer, self.odds, self.slot_bits, self.shift = mixer, odds, slot_bits, np.uint64(64 - kept_bits)
         self.grams = np.zeros(1 << kept_bits, dtype=np.uint64)  # no gram is zero: the top bit is set in all
         self.costs = np.zeros(1 << kept_bits, dtype=np.float64)
+        p = np.stack([_corrected(np.linspace(-12, 12, _STEPS), table) for table in mixer.correction])
+        self.bit_costs = np.log10(np.concatenate([1 - p, p], axis=1)).astype(np.float32)  # by bit place; unset bits first
 
     def __call__(self, gram: np.ndarray) -> np.ndarray:
         slot = (mix(gram) >> self.shift).astype(np.int64)
         cost = self.costs[slot]
         new = np.flatnonzero(self.grams[slot] != gram)
-        cost[new] = self._compute(gram[new])
+        for part in np.split(new, range(_AT_ONCE, len(new), _AT_ONCE)):
+            cost[part] = self._compute(gram[part])
         self.grams[slot[new]], self.costs[slot[new]] = gram[new], cost[new]
         return cost
 
     def _compute(self, gram: np.ndarray) -> np.ndarray:
         cost = np.zeros(len(gram))
         for place, x, gate, bit in _inputs(gram, self.odds, self.slot_bits):
-            p = _corrected((self.mixer.weights[gate] * x).sum(axis=1), self.mixer.correction[place])
-            cost += np.log10(np.where(bit == 1, p, 1 - p))
+            step = (np.clip(_mixed(self.mixer.weights, x, gate), -12, 12) + 12) * ((_STEPS - 1) / 24) + 0.5
+            cost += self.bit_costs[place][step.astype(np.int64) + bit.astype(np.int64) * _STEPS]
         return cost
 
 
