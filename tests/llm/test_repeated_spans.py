@@ -3,7 +3,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tidewater.llm.repeated_spans import documents_without_repeats, remove_repeated_spans
+from tidewater.llm.wordhash import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -42,6 +45,22 @@ def test_equals_brute_force(spark):
         assert sorted(map(tuple, found), key=repr) == by_brute_force(rows, window)
 
 
+def test_words_with_equal_hashes_are_no_repeats(spark):
+    first = "a"  # the Thue-Morse word and its inverse, which polynomial hashes modulo 2**64 can't tell apart
+    while len(first) < 2048:
+        first += first.translate(str.maketrans("ab", "ba"))
+    second = first.translate(str.maketrans("ab", "ba"))
+    hashes = []
+    for block in text_blocks(pa.array([first, second])):
+        block.find_words()
+        hashes += block.word_hashes().tolist()
+    assert hashes[0] == hashes[1]
+    around = [f"w{i}" for i in range(70)]
+    rows = [(1, " ".join([first] * 35)), (2, " ".join([second] * 35)), (3, " ".join([*around, first])), (4, " ".join([*around, second]))]
+    found = remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).drop("kept_text").collect()
+    assert sorted(map(tuple, found)) == by_brute_force(rows, 35)
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

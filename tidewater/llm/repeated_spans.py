@@ -17,6 +17,10 @@ smallest hash inside it, and the consecutive windows of one anchor position are
 Two bitmaps of fixed size tell the tasks which anchors repeat and which branch. A bit
 that two anchors share costs extra rows but changes no result, as edges are always
 counted exactly before anything is removed.
+
+The word hashes only choose anchors. Whether two paths or two windows are the same is
+decided by a BLAKE2b digest of the words that stand at their coordinates in the text,
+so that different words with equal hashes are never taken for a repeat.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +36,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import BITMAP_BITS, documents, in_bitmap, key_bitmap
-from tidewater.llm.wordhash import RunHash, TextBlock, mix, text_blocks
+from tidewater.llm.wordhash import RunHash, TextBlock, text_blocks
 
 WINDOW = 35
 ANCHOR_WORDS = 8
 
 
-def _paths(block: TextBlock, window: int, k: int):
-    """Anchor hash, first window and number of windows of every path of a block, and the word-run hash."""
+def _digests(block: TextBlock, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Twelve bytes for each run of words [start, end): a digest of the words joined by single spaces."""
+    size = block.word_end - block.word_start + 1
+    offsets = np.concatenate(([0], np.cumsum(size)))
+    words = np.full(offsets[-1], 32, dtype=np.uint8)
+    inside = np.arange(offsets[-1]) - np.repeat(offsets[:-1], size)
+    letter = inside < np.repeat(size - 1, size)
+    words[letter] = block.data[(inside + np.repeat(block.word_start, size))[letter]]
+    data = memoryview(words)
+    found = [blake2b(data[a:b], digest_size=12).digest() for a, b in zip(offsets[start].tolist(), offsets[end].tolist())]
+    return np.frombuffer(b"".join(found), dtype=[("edge", "<i8"), ("check", "<i4")])
+
+
+def _paths(block: TextBlock, window: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first window and number of windows of every path of a block."""
     block.find_words()
     runs = RunHash(block.word_hashes())
     n = len(block.word_start)
     none = np.zeros(0, dtype=np.int64)
     if n < window:
-        return none.astype(np.uint64), none, none, runs
+        return none.astype(np.uint64), none, none
     at = np.arange(n - k + 1)
     least, where = runs(at, at + k), at
     reach, width = 1, window - k + 1
@@ -64,15 +82,14 @@ def _paths(block: TextBlock, window: int, k: int):
     start = np.flatnonzero(begins)
     ends = inside.copy()
     ends[:-1] &= begins[1:] | ~inside[1:]
-    return least[start], start, np.flatnonzero(ends) + 1 - start, runs
+    return least[start], start, np.flatnonzero(ends) + 1 - start
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(0)):
-            anchor, start, n, runs = _paths(block, window, k)
-            path = runs(start, start + n + window - 1)
-            yield pa.record_batch({"anchor": anchor.view(np.int64), "path": path.view(np.int64)})
+            anchor, start, n = _paths(block, window, k)
+            yield pa.record_batch({"anchor": anchor.view(np.int64), "path": _digests(block, start, start + n + window - 1)["edge"]})
 
 
 def _edge_rows(batches: Iterator[pa.RecordBatch], window: int, k: int, repeated, branching) -> Iterator[pa.RecordBatch]:
@@ -80,7 +97,7 @@ def _edge_rows(batches: Iterator[pa.RecordBatch], window: int, k: int, repeated,
     for batch in batches:
         ids, copies = batch.column(1), batch.column(2)
         for block in text_blocks(batch.column(0)):
-            anchor, start, n, runs = _paths(block, window, k)
+            anchor, start, n = _paths(block, window, k)
             seen = in_bitmap(repeated.value, anchor)
             anchor, start, n = anchor[seen], start[seen], n[seen]
             split = in_bitmap(branching.value, anchor)
@@ -88,11 +105,11 @@ def _edge_rows(batches: Iterator[pa.RecordBatch], window: int, k: int, repeated,
             first = np.repeat(np.cumsum(each) - each, each)
             begin = np.repeat(start, each) + np.arange(len(first)) - first
             words = np.repeat(np.where(split, window, n + window - 1), each)
-            edge = mix(runs(begin, begin + words) + np.repeat(anchor, each))
+            digest = _digests(block, begin, begin + words)
             text = np.searchsorted(block.text_words, begin, side="right") - 1
             row = pa.array(text + block.first_row)
             yield pa.record_batch({
-                "edge": edge.view(np.int64), "doc_id": ids.take(row), "copy": copies.take(row),
+                "edge": digest["edge"], "check": digest["check"], "doc_id": ids.take(row), "copy": copies.take(row),
                 "start": (begin - block.text_words[text]).astype(np.int32), "words": words.astype(np.int32)})
 
 
@@ -114,9 +131,9 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor_words: int = A
     both.unpersist()
     edges = texts.mapInArrow(
         partial(_edge_rows, window=window, k=anchor_words, repeated=repeated, branching=branching),
-        f"edge long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy long, start int, words int")
-    counted = edges.groupBy("edge").agg(F.count("*").alias("n")).where("n > 1").select("edge")
-    return (edges.join(counted, "edge", "left_semi")
+        f"edge long, check int, doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy long, start int, words int")
+    counted = edges.groupBy("edge", "check").agg(F.count("*").alias("n")).where("n > 1").select("edge", "check")
+    return (edges.join(counted, ["edge", "check"], "left_semi")
             .groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "words")).alias("ranges")))
 
 
