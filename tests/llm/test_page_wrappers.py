@@ -1,9 +1,10 @@
 import html
 import re
+import time
 
 import pytest
 
-from tidewater.llm.page_wrappers import align, extract_texts, page_texts
+from tidewater.llm.page_wrappers import align, extract_texts, page_blocks, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>T{i}</title><style>p{{}}</style><script>var a="</p><p>no";</script></head><body>
 <header><a href=/>Site</a></header><nav><ul><li>Menu {i}</li><li>More</li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -67,10 +68,45 @@ def test_copies_of_a_page_keep_their_text(spark, tags):
     assert [r.text for r in found] == ["Short text"] * 2
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+@pytest.mark.parametrize("notice", ["All rights reserved.", "Terms of use apply to every word on these pages. " * 9])
+@pytest.mark.parametrize("tags", ["<article>{}<p>{}</p></article>", "<div>{}</div><div>{}</div>", "<main><div>{}</div><section>{}</section></main>"])
+def test_texts_that_every_page_repeats_are_no_article_text(spark, notice, tags):
+    pages = [tags.format(f"<h2>Summary</h2><p>Story {i} " + f"tells of day {i} " * 60 + f"<p>End {i}", notice) for i in range(4)]
+    assert texts_of(spark, pages) == [f"Summary Story {i} " + f"tells of day {i} " * 60 + f"End {i}" for i in range(4)]
+
+
+def test_near_copies_keep_what_they_share(spark):
+    pages = [f"<article><p>A long passage that all copies share, word for word.</p><p>Copy {i}</p></article>" for i in range(5)]
+    assert texts_of(spark, pages) == [f"A long passage that all copies share, word for word. Copy {i}" for i in range(5)]
+
+
+def test_a_form_around_the_page_keeps_the_article(spark):
+    form = "<form id=all><label>Search</label><article><p>Text {0}</p><label>Your name</label></article></form><form>Mail <input></form>"
+    plain = "<form><nav>Menu</nav><div><p>Text {0}</p></div></form>"
+    assert texts_of(spark, [form.format(i) for i in range(3)]) == texts_of(spark, [plain.format(i) for i in range(3)]) == [f"Text {i}" for i in range(3)]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b="', "<!", "</", "<form>", "<a b=", "<a b= '<"])
+def test_unclosed_tags_take_linear_time(piece):
+    start = time.process_time()
+    page_blocks(piece * 100_000)
+    assert time.process_time() - start < 5
+
+
+def test_quotes_inside_plain_values_end_no_tag():
+    assert page_blocks("<p title=it's>One</p><a title='x > y'>Two</a>") == [("", "One", False), ("", "Two", False)]
+
+
 def test_alignment_makes_slots_and_optional_items():
-    a = [["x", "same", False, False, 1], ["y", "one", False, False, 1]]
-    b = [["x", "same", False, False, 1], ["z", "only here", False, True, 1], ["y", "two", False, False, 1]]
-    assert align(a, b) == [["x", "same", False, False, 2], ["z", "only here", True, True, 1], ["y", None, False, False, 2]]
+    a = [["x", "same", False, False, 1, {"same"}], ["y", "one", False, False, 1, {"one"}]]
+    b = [["x", "same", False, False, 1, {"same"}], ["z", "only here", False, True, 1, set()], ["y", "two", False, False, 1, {"two"}]]
+    assert align(a, b) == [["x", "same", False, False, 2, {"same"}], ["z", "only here", True, True, 1, set()], ["y", None, False, False, 2, set()]]
 
 
 def test_pages_table(spark, odd_root):
