@@ -20,12 +20,12 @@ from tidewater.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules' weighed votes call good."""
+    """Documents that the quality rules' weighed votes call good. Null and empty texts go; of repeated rows all stay or none."""
     return good_documents(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts, that with the largest doc_id."""
+    """One document of each group of equal texts, that with the largest doc_id. Null counts as the empty text; of repeated rows one stays."""
     return exact_duplicates(docs, with_rows=True).where("kept").select("row.*")
 
 
@@ -40,14 +40,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents chosen to meet the target weights, each read once at most."""
-    counted = docs.select("*", word_count(F.col("text")).alias("n_tokens"))
-    mixed = mix_to_weights(counted.withColumn("domain", length_domain(F.col("n_tokens"))), epochs=1)
-    return mixed.select(*docs.columns)
+    """Documents chosen to meet the target weights, each read once at most.
+
+    The domain is the length class of the text. A column of docs that is called ``domain`` or ``n_tokens`` plays no part and stays as it is.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "lang", "source", word_count(F.col("text")).alias("n_tokens"))
+    return mix_to_weights(rows.withColumn("domain", length_domain(F.col("n_tokens"))), epochs=1).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: doc_id, n_tokens, ids (unsigned 32-bit numbers, lowest byte first)."""
+    """Token ids of each document: doc_id, n_tokens, ids (unsigned 32-bit numbers, lowest byte first).
+
+    A null or empty text has no ids; repeated rows give repeated results.
+    """
     return encode_texts(docs, tokenizer_path())
 
 
