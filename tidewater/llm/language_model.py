@@ -273,12 +273,15 @@ class GramCosts:
     def __call__(self, gram: np.ndarray) -> np.ndarray:
         slot = (mix(gram) >> self.shift).astype(np.int64)
         cost = self.costs[slot]
-        new = np.flatnonzero(self.grams[slot] != gram)
-        for part in np.split(new, range(_AT_ONCE, len(new), _AT_ONCE)):
-            cost[part] = self._compute(gram[part])
-        self.grams[slot[new]], self.costs[slot[new]] = gram[new], cost[new]
+        other = np.flatnonzero(self.grams[slot] != gram)
+        code, new = pd.factorize(gram[other])
+        found = np.concatenate([self._compute(new[i:i + _AT_ONCE]) for i in range(0, len(new), _AT_ONCE)] or [np.zeros(0)])
+        cost[other] = found[code]
+        slot = (mix(new) >> self.shift).astype(np.int64)
+        self.grams[slot], self.costs[slot] = new, found
         return cost
 
+
     def _compute(self, gram: np.ndarray) -> np.ndarray:
         cost = np.zeros(len(gram))
         for place, x, gate, bit in _inputs(gram, self.odds, self.slot_bits):
@@ -294,8 +297,6 @@ def _score_rows(batches: Iterator[pa.RecordBatch], odds, base, mixer: Mixer, slo
         for block in text_blocks(batch.column(0), lower_case=True):
             n_texts = len(block.text_offsets) - 1
             gram, text = _grams(block)
-            code, gram = pd.factorize(gram)
-            cost = costs(gram)
             block.find_words()
             n_words = np.diff(block.text_words)
             of = np.repeat(np.arange(n_texts), n_words)
@@ -309,7 +310,7 @@ def _score_rows(batches: Iterator[pa.RecordBatch], odds, base, mixer: Mixer, slo
                 "doc_id": batch.column(1).slice(block.first_row, n_texts), "held_out": batch.column(2).slice(block.first_row, n_texts),
                 "n_tokens": pa.array(n_words + 1), "common": pa.array(np.bincount(of, known[words], n_texts).astype(np.int64) + (common.n_texts > 0)),
                 "common_score": pa.array(np.bincount(of, log_p[words], n_texts) + end),
-                "score": pa.array(np.bincount(text, cost[code], n_texts)),
+                "score": pa.array(np.bincount(text, costs(gram), n_texts)),
                 "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(of[rare], np.arange(n_texts + 1)).astype(np.int32)),
                                                  pa.array(unique[words[rare]].view(np.int64)))})
 
