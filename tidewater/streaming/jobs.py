@@ -9,7 +9,7 @@ written table. Restarting with the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
@@ -192,16 +192,15 @@ class BalanceProcessor(StatefulProcessor):
         self.total = handle.getValueState("balance", "cents long, n long")
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.total.update((int(row["cents"]), int(row["n"])))
+        self.total.update((initialState["cents"], initialState["n"]))
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows))
-        cents_sum, n = self.total.get() if self.total.exists() else (0, 0)
-        cents_sum += int((pdf["amount"] * 100).round().sum())
-        n += len(pdf)
+        cents_sum, n = self.total.get() or (0, 0)
+        for row in rows:  # one at a time, as a busy account has many
+            cents_sum += round(row["amount"] * 100)
+            n += 1
         self.total.update((cents_sum, n))
-        yield pd.DataFrame({"account_id": [key[0]], "cents": [cents_sum], "n": [n]})
+        yield Row(account_id=key[0], cents=cents_sum, n=n)
 
     def close(self) -> None:
         pass
@@ -216,7 +215,7 @@ def running_balance_stream(seed: DataFrame, txns: DataFrame, out_path: str, chec
     """
     use_rocksdb(txns.sparkSession)
     t = txns.select("txn_id", "account_id", "amount").dropDuplicates(["txn_id"])
-    out = t.groupBy("account_id").transformWithStateInPandas(
+    out = t.groupBy("account_id").transformWithState(
         BalanceProcessor(), "account_id long, cents long, n long", "Append", "None",
         initialState=seed.groupBy("account_id"))
     out = out.withColumn("_batch_ts", F.current_timestamp())
