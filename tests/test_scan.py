@@ -89,3 +89,9 @@ def test_one_far_off_value_does_not_fill_a_chunk(spark, keys):
     rows = spark.range(2000).select(F.lit("hot").alias("k"), F.when(F.col("id") == 7, 1e15).otherwise(F.col("id") * 0.001).alias("t"), "id")
     sizes = [r["count"] for r in chunk(rows, keys, ["t"], 100).df.groupBy("_chunk").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 100 and len(sizes) <= 41
+
+
+def test_backward_fill_reads_each_row_once(spark):
+    df, _ = _frame(spark, 100)
+    plan = fill(df, ["k"], ["t", "id"], {"f": F.col("v")}, "backward")._jdf.queryExecution().toString()
+    assert "Window" in plan and "unboundedfollowing" not in plan.lower()
