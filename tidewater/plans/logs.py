@@ -8,12 +8,12 @@ the chunked per-key scans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import whitespace_split, word_tokens
 from tidewater.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, add_micros, bucket_start
-from tidewater.operators.scan import fill, running_aggregate
+from tidewater.operators.scan import running_aggregate
 from tidewater.sources.messages import quarantined_records, valid_log_events
 from tidewater.sources.tables import read_table
 
@@ -133,15 +133,28 @@ FROM e WHERE err GROUP BY "user", run HAVING COUNT(*) >= 3
 
 def log_error_timeouts(spark: SparkSession, root: str) -> DataFrame:
     """Errors with no recovery (INFO) event of the same user within the next five minutes."""
-    ev = log_ingest(spark, root).where(F.col("user").isNotNull())
+    return error_timeouts(log_ingest(spark, root))
+
+
+def error_timeouts(events: DataFrame) -> DataFrame:
+    """Errors among the decoded ``events`` that no recovery follows in time.
+
+    Time is cut into slots of five minutes. A recovery within reach of an error is a later one of the error's own slot,
+    so the last one there tells, or one of the next slot, where the first one does.
+    """
+    step = 5 * MICROS_PER_MINUTE
     kind = F.upper(F.col("event_type"))
-    ev = ev.where(kind.isin("ERROR", "INFO")).withColumn("_rank", F.when(kind == "INFO", 0).otherwise(1))
-    # An INFO at the same instant sorts before the error, so only later recoveries are found.
-    nxt = fill(ev, ["user"], ["event_time", "_rank"] + RECORD_ORDER,
-               {"_next_info": F.when(F.col("_rank") == 0, F.col("event_time"))}, "backward")
-    out = nxt.where((F.col("_rank") == 1) & (
-        F.col("_next_info").isNull() | (F.col("_next_info") > add_micros("event_time", 5 * MICROS_PER_MINUTE))))
-    return out.select("user", F.col("event_time").alias("error_time"), "topic", "kpartition", "koffset")
+    ev = events.where(F.col("user").isNotNull() & kind.isin("ERROR", "INFO")).select(
+        "user", "event_time", *RECORD_ORDER, (kind == "ERROR").alias("_err"), bucket_start("event_time", step).alias("_slot"))
+    none = F.lit(None).cast("timestamp_ntz")
+    own = F.struct(F.col("_slot").alias("slot"), F.when(~F.col("_err"), F.col("event_time")).alias("here"), none.alias("next"))
+    before = F.struct(add_micros("_slot", -step).alias("slot"), none.alias("here"), F.col("event_time").alias("next"))
+    seen = ev.select("user", "event_time", *RECORD_ORDER, "_err", F.explode(F.when(F.col("_err"), F.array(own)).otherwise(F.array(own, before))).alias("_s"))
+    slot = Window.partitionBy("user", "_s.slot")
+    seen = seen.withColumns({"_last": F.max("_s.here").over(slot), "_first": F.min("_s.next").over(slot)})
+    recovered = (F.col("_last") > F.col("event_time")) | (F.col("_first") <= add_micros("event_time", step))
+    return seen.where(F.col("_err") & ~F.coalesce(recovered, F.lit(False))).select(
+        "user", F.col("event_time").alias("error_time"), *RECORD_ORDER)
 
 
 LOG_ERROR_TIMEOUTS_SQL = "WITH " + _DECODE_SQL + """
