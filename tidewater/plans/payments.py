@@ -9,13 +9,13 @@ instead of one window partition per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import trimmed
 from tidewater.functions.money import cents, exact_sum, from_cents
 from tidewater.functions.time import (MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND,
-                                      add_micros, bucket_start, epoch_micros, seconds_between)
+                                      add_micros, bucket_start, epoch_micros, from_epoch_micros, seconds_between)
 from tidewater.operators.patterns import Pattern, match_pattern
 from tidewater.operators.ranking import extreme_row, global_ranks, top_n
 from tidewater.operators.scan import dense_sequence, fill, neighbour, running_aggregate
@@ -88,12 +88,28 @@ FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1, 2
 
 def account_hop_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per account, one-hour windows sliding every 15 minutes: count, total, largest."""
-    t = transactions(spark, root, ["txn_id", "account_id", "ts", "amount"])
-    w = F.window("ts", "1 hour", "15 minutes")
-    out = t.groupBy("account_id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("n_txns"), exact_sum("amount").alias("total_amount"),
-        F.max("amount").alias("max_amount"))
-    return out.select("account_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return hop_windows(transactions(spark, root, ["txn_id", "account_id", "ts", "amount"]))
+
+
+def hop_windows(t: DataFrame) -> DataFrame:
+    """Totals of each hour that starts on a quarter and holds a transaction, from totals of quarters.
+
+    Each window comes from the first quarter in it that has a transaction, together with the quarters after that one, so
+    no transaction is copied into its four windows.
+    """
+    quarter = 15 * MICROS_PER_MINUTE
+    sums = t.groupBy("account_id", F.floor(epoch_micros("ts") / quarter).alias("q")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents("amount")).alias("c"), F.max("amount").alias("m"))
+    by_time = Window.partitionBy("account_id").orderBy("q")
+    for k in range(4):  # the window that starts k quarters before q
+        span = by_time.rangeBetween(0, 3 - k)
+        sums = sums.withColumn(f"w{k}", F.struct((F.col("q") - k).alias("s"), F.sum("n").over(span).alias("n_txns"),
+                                                 from_cents(F.sum("c").over(span)).alias("total_amount"), F.max("m").over(span).alias("max_amount")))
+    last = F.lag("q").over(by_time)
+    out = sums.withColumn("last", last).select("account_id", F.inline(F.filter(
+        F.array("w0", "w1", "w2", "w3"), lambda w: F.col("last").isNull() | (F.col("last") < w["s"]))))
+    start = from_epoch_micros(F.col("s") * quarter)
+    return out.select("account_id", start.alias("window_start"), add_micros(start, MICROS_PER_HOUR).alias("window_end"),
                       "n_txns", "total_amount", "max_amount")
 
 
