@@ -1,10 +1,11 @@
 """Asynchronous per-row enrichment from an external service.
 
-Rows stream through ``mapInPandas``; every Arrow batch sends its distinct keys
-to the service through a pool of at most ``concurrency`` threads, waits at
-most ``timeout_s`` per call, and attaches the answers (or a time-out/error
-status) in the original row order. Concurrency is bounded per task, so the
-whole job issues at most ``concurrency x tasks`` calls at a time.
+Each distinct key is asked for once: the keys stream through ``mapInPandas``, and
+every Arrow batch of them goes to the service through a pool of at most
+``concurrency`` threads, with a wait of at most ``timeout_s`` per call. A join
+then attaches the answers (or a time-out/error status) to the rows. Concurrency
+is bounded per task, so the whole job issues at most ``concurrency x tasks``
+calls at a time.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, TimeoutError as FutureTimeout
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def async_enrich(df: DataFrame, key: str, client_factory: Callable[[], Callable], fields: dict[str, str],
@@ -24,15 +25,14 @@ def async_enrich(df: DataFrame, key: str, client_factory: Callable[[], Callable]
     a fetch returning ``None`` means "not found".
     """
     names = list(fields)
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields]
-                       + [f"{n} {t}" for n, t in fields.items()] + ["lookup_status string"])
+    schema = ", ".join([f"_key {df.schema[key].dataType.simpleString()}", *[f"_a{i} {t}" for i, t in enumerate(fields.values())], "_status string"])
 
     def run(batches):
         fetch = client_factory()
         pool = ThreadPoolExecutor(max_workers=concurrency)
         try:
             for pdf in batches:
-                keys = pd.unique(pdf[key].dropna())
+                keys = pdf["_key"]
                 futures = {k: pool.submit(fetch, k) for k in keys}
                 answers, status = {}, {}
                 for k, fut in futures.items():
@@ -48,11 +48,13 @@ def async_enrich(df: DataFrame, key: str, client_factory: Callable[[], Callable]
                     pool.shutdown(wait=False, cancel_futures=True)
                     pool = ThreadPoolExecutor(max_workers=concurrency)
                 out = pdf.copy()
-                for n in names:
-                    out[n] = [(answers.get(k) or {}).get(n) if k in answers else None for k in pdf[key]]
-                out["lookup_status"] = [status.get(k, "no_key") for k in pdf[key]]
+                for i, n in enumerate(names):
+                    out[f"_a{i}"] = [(answers[k] or {}).get(n) for k in keys]
+                out["_status"] = [status[k] for k in keys]
                 yield out
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
 
-    return df.mapInPandas(run, schema)
+    found = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct().mapInPandas(run, schema)
+    return df.join(found, df[key] == found["_key"], "left").select(
+        *[df[c] for c in df.columns], *[F.col(f"_a{i}").alias(n) for i, n in enumerate(names)], F.coalesce("_status", F.lit("no_key")).alias("lookup_status"))
