@@ -8,6 +8,7 @@ import os
 import re
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
@@ -36,6 +37,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (bytes, bytearray, str)):
         try:
             v = v.item()
