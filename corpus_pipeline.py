@@ -13,6 +13,7 @@ from tidewater.llm.chunked_bpe import encode_texts
 from tidewater.llm.content_sort import exact_duplicates
 from tidewater.llm.near_duplicates import near_duplicate_classes
 from tidewater.llm.quality_votes import good_documents
+from tidewater.llm.shared import leave_out, stored
 from tidewater.llm.source_mixing import length_domain, mix_to_weights, word_count
 from tidewater.llm.vocabulary import tokenizer_path
 from tidewater.session import scratch_path
@@ -36,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     classes = near_duplicate_classes(docs)
     dropped = classes.groupBy("doc_id").agg(F.max("class_id").alias("class_id")).where("class_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return leave_out(docs, stored(dropped))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

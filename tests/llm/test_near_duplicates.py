@@ -4,7 +4,8 @@ from collections import Counter
 
 import numpy as np
 
-from tidewater.llm.near_duplicates import dart_signatures, document_near_duplicates, near_duplicate_classes
+from tidewater.llm.near_duplicates import BLOCK_TEXTS, _cells, dart_signatures, document_near_duplicates, near_duplicate_classes
+from tidewater.llm.shared import leave_out
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,3 +71,26 @@ def test_documents_table(spark, small_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").collect()]
     found = document_near_duplicates(spark, small_root).select("doc_id", "class_id", "class_size").collect()
     assert sorted(map(tuple, found)) == classes_by_brute_force(rows)
+
+
+def test_outer_texts_meet_all_others_and_no_cell_holds_a_text_twice(spark):
+    for outside, n in ((3, 40), (2, 4 * BLOCK_TEXTS), (BLOCK_TEXTS + 9, 2 * BLOCK_TEXTS + 30)):
+        texts = [(1, bytes([i % 256, i // 256]), n, b"a" if i >= outside else b"b%d" % i, b"a", outside) for i in range(n)]
+        cells = _cells(spark.createDataFrame(texts, "bucket long, node binary, n long, component binary, largest binary, outside long")).collect()
+        assert len({(c.node, c.i, c.j) for c in cells}) == len(cells)
+        if outside <= BLOCK_TEXTS:  # one row of cells: texts of the largest group are not copied
+            assert sum(c.component == b"a" for c in cells) == n - outside
+        right = {}
+        for c in cells:
+            if c.is_right:
+                right.setdefault((c.i, c.j), []).append(bytes(c.node))
+        met = Counter((bytes(c.node), other) for c in cells if c.is_left for other in right.get((c.i, c.j), []))
+        assert len(met) == outside * n and set(met.values()) == {1}
+
+
+def test_rows_left_out_without_moving_the_others(spark):
+    rows = spark.createDataFrame([(i % 500, f"text {i}") for i in range(1000)] + [(None, "no id")], "id long, text string")
+    keys = spark.range(0, 2000, 7).toDF("id")
+    left = leave_out(rows, keys)
+    assert sorted(left.collect(), key=str) == sorted((r for r in rows.collect() if r.id is None or r.id % 7), key=str)
+    assert leave_out(rows, keys.where("id < 0")).count() == 1001

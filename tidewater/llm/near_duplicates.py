@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import documents, in_bitmap, key_bitmap, stored
+from tidewater.llm.shared import bitmap_bits, documents, in_bitmap, key_bitmap, stored
 from tidewater.llm.wordhash import RunHash, TextBlock, mix, text_blocks
 from tidewater.operators.graph import connected_components
 
@@ -154,20 +154,19 @@ def _leader_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Itera
 
 
 def _block_links(group: pa.Table, similarity: float) -> pa.Table:
-    """Links from the texts of one block to the other groups in another block, one for each of those groups."""
+    """Links from the texts on the left of one cell to the other groups on its right, one for each of those groups."""
     group = group.combine_chunks()
-    left = np.asarray(group["is_left"].to_numpy(zero_copy_only=False), dtype=bool)
+    left, right = [np.flatnonzero(group[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right")]
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["elements"]]
     length = np.array([len(x) for x in sets])
     code = np.unique(np.concatenate(sets), return_inverse=True)[1]
     start = np.cumsum(length) - length
     component = np.unique(np.array([x.as_py() for x in group["component"]], dtype=object), return_inverse=True)[1]
-    right = np.flatnonzero(~left)
     mine = np.concatenate([code[start[i]:start[i] + length[i]] for i in right]) if len(right) else code[:0]
     begin = np.cumsum(length[right]) - length[right]
     seen = np.zeros(code.max() + 1, dtype=np.int32)
     a, b = [], []
-    for i in np.flatnonzero(left) if len(right) else ():
+    for i in left if len(right) else ():
         seen[code[start[i]:start[i] + length[i]]] = 1
         common = np.add.reduceat(seen[mine], begin)
         seen[code[start[i]:start[i] + length[i]]] = 0
@@ -199,7 +198,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, shin
     met = stored(members.join(led, "bucket").select("bucket", "n", "node", "size", "leader"))
 
     first_half = F.concat_ws("", *[F.substring(F.hex("node"), i, 2) for i in range(15, 0, -2)])
-    wanted = key_bitmap(met.select(F.conv(first_half, 16, -10).cast("long").alias("key")), "key")
+    wanted = key_bitmap(met.select(F.conv(first_half, 16, -10).cast("long").alias("key")), "key", bitmap_bits(met.count()))
     wanted = spark.sparkContext.broadcast(wanted)
     sets = stored(docs.select("text").mapInArrow(
         partial(_set_rows, size=shingle_words, weighted=weighted, wanted=wanted), "node binary, elements binary")
@@ -227,19 +226,30 @@ def _remaining_links(met: DataFrame, grouped: DataFrame, sets: DataFrame, simila
     """Links between the groups that are left in one bucket after all its texts met its leader."""
     inside = met.where("n > 2").select("bucket", "node", "n").join(grouped, "node")
     counted = inside.groupBy("bucket", "component").agg(F.count("*").alias("texts"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("print"))
-    split = (counted.groupBy("bucket").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"),
+    top = F.max(F.struct("texts", "component"))
+    split = (counted.groupBy("bucket").agg(top["component"].alias("largest"), (F.sum("texts") - top["texts"]).alias("outside"),
                                            F.sum("texts").alias("texts"), F.sum("print").alias("print"), F.count("*").alias("groups"))
-             .where("groups > 1").groupBy("texts", "print").agg(F.min(F.struct("bucket", "largest")).alias("one")).select("one.*"))
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    mixed = inside.join(split, "bucket").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = mixed.where("component != largest").select("bucket", "node", "component", F.col("block").alias("i"), other.alias("j"), F.lit(True).alias("is_left"))
-    right = mixed.select("bucket", "node", "component", other.alias("i"), F.col("block").alias("j"), F.lit(False).alias("is_left"))
+             .where("groups > 1").groupBy("texts", "print").agg(F.min(F.struct("bucket", "largest", "outside")).alias("one")).select("one.*"))
 
     def compare(blocks: pa.Table) -> pa.Table:
         return _block_links(blocks, similarity)
 
-    return left.unionByName(right).join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(compare, "a binary, b binary")
+    return _cells(inside.join(split, "bucket")).join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(compare, "a binary, b binary")
+
+
+def _cells(texts: DataFrame) -> DataFrame:
+    """The cells (i, j) in which the texts of each bucket are compared, each text once in a cell.
+
+    Texts outside the largest group are dealt to the rows i of a grid and stand on the left in their
+    row; all texts are dealt to its columns j and stand on the right in their column. The grid has only
+    as many rows as those outside fill, so that a text is copied no more often than that.
+    """
+    rows, columns = [F.ceil(F.col(n) / BLOCK_TEXTS).cast("int") for n in ("outside", "n")]
+    dealt = (texts.withColumns({"rows": rows, "columns": columns, "outer": F.col("component") != F.col("largest"), "hash": F.xxhash64("node")})
+             .withColumns({"row": F.expr("int(pmod(hash, rows))"), "column": F.expr("int(pmod(hash, columns))")}))
+    in_column = F.expr("transform(sequence(0, rows - 1), x -> struct(x AS i, column AS j, outer AND x = row AS is_left, true AS is_right))")
+    in_row = F.expr("transform(filter(sequence(0, columns - 1), x -> outer AND x != column), x -> struct(row AS i, x AS j, true AS is_left, false AS is_right))")
+    return dealt.select("bucket", "node", "component", F.explode(F.concat(in_column, in_row)).alias("cell")).select("bucket", "node", "component", "cell.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

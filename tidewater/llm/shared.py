@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,13 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def bitmap_bits(n_keys: int) -> int:
+    """A size for the bitmap of so many keys: eight bits or more for each, up to ``BITMAP_BITS``."""
+    return min(BITMAP_BITS, 1 << max(15, (8 * n_keys).bit_length()))
+
+
 def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
-    """The hashed keys of a column as a bitmap of ``bits`` bits, a size that no input changes.
+    """The hashed keys of a column as a bitmap of ``bits`` bits, a power of two.
 
     Tasks use it to leave rows out early; a key that shares its bit with another passes too,
     so an exact join has to follow.
@@ -59,3 +65,21 @@ def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit keys may be among those of the bitmap."""
     bit = keys & np.uint64(len(bitmap) * 8 - 1)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def leave_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value in the column of ``keys`` is not among its values; null is among none.
+
+    Only rows that a bitmap of the keys cannot clear are shuffled for the exact join, so
+    that long texts stay where they are. Both inputs are read more than once.
+    """
+    column, = keys.columns
+    bitmap = key_bitmap(keys.select(F.xxhash64(column).alias("key")), "key", bitmap_bits(keys.count()))
+    bitmap = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def may_match(key: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(bitmap.value, key.to_numpy().view(np.uint64)))
+
+    matches = may_match(F.xxhash64(column))
+    return rows.where(~matches).unionByName(rows.where(matches).join(keys, column, "left_anti").select(*rows.columns))
