@@ -1,10 +1,14 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tidewater.llm import language_model
 from tidewater.llm.language_model import document_scores, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,3 +49,34 @@ def test_model_compresses_held_out_documents(spark, odd_root):
 
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), slot_bits=16).count() == 0
+
+
+def counted(texts, for_mixer):
+    """Sums of what a task passes on, by kind and key, and how many rows the largest batch has."""
+    found, largest = Counter(), 0
+    for batch in language_model._count_rows(iter([pa.record_batch({"text": texts, "for_mixer": for_mixer})])):
+        largest = max(largest, len(batch))
+        for is_word, key, n in zip(*(column.to_pylist() for column in batch.columns)):
+            found[is_word, key] += n
+    return found, largest
+
+
+def test_counts_passed_on_early_add_up_to_the_same(monkeypatch):
+    texts = [f"word w{i % 50} and{i} " * 40 for i in range(2000)]
+    for_mixer = [i % 9 == 0 for i in range(2000)]
+    whole, _ = counted(texts, for_mixer)
+    monkeypatch.setattr(language_model, "_HELD_KEYS", 500)
+    assert counted(texts, for_mixer)[0] == whole
+    assert sum(n for (is_word, _), n in whole.items() if is_word) == 2000 * 120
+    assert sum(n for (is_word, _), n in whole.items() if not is_word) == sum(len(t) + 1 for t, out in zip(texts, for_mixer) if not out)
+
+
+def test_counting_takes_little_memory():
+    letters = np.random.RandomState(5).choice(np.frombuffer(b"etaoinshr   ", np.uint8), (3000, 4000))  # made up for the test
+    batch = pa.record_batch({"text": [row.tobytes().decode() for row in letters], "for_mixer": [False] * 3000})
+    tracemalloc.start()
+    largest = max(map(len, language_model._count_rows(iter([batch]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert largest < 500_000
+    assert peak < 130e6

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import documents, stored
-from tidewater.llm.wordhash import TextBlock, byte_hash, mix, text_blocks
+from tidewater.llm.wordhash import TextBlock, byte_hash, mix, text_blocks, text_ranges
 
 HISTORY = 5
 LENGTHS = (1, 2, 3, 5)
@@ -41,6 +41,9 @@ _STEPS = 1 << 14  # of mixed log odds between -12 and 12, for which costs are wo
 _SUMS = 16
 _AT_ONCE = 1 << 14  # grams whose arrays fit a core's cache together
 _HELD_KEYS = 3_000_000
+_SHARES = 16  # of the held keys, which are added up one after another
+_PART_BYTES = 1 << 17  # of texts whose grams are made together
+_BLOCK_BYTES = 1 << 18  # of texts that are counted or scored together
 
 
 # ------------------------------------------------------------------ counts
@@ -51,51 +54,82 @@ def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     A gram holds the byte, the five before it, and 15 bits of a hash of the word so far where that is longer.
     """
     offsets = block.text_offsets
-    letters = np.insert(block.data, np.repeat(offsets, HISTORY), _BORDER)
+    n = np.diff(offsets) + 1
+    gram = np.empty(n.sum(), dtype=np.uint64)
+    for first, end in text_ranges(offsets, _PART_BYTES):  # the arrays of a whole block would take many times its size
+        gram[offsets[first] + first:offsets[end] + end] = _part_grams(block.data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first])
+    return gram, np.repeat(np.arange(len(n)), n)
+
+
+def _part_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    letters = np.insert(data, np.repeat(offsets, HISTORY), _BORDER)
     n = np.diff(offsets) + 1
     text = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(text)) + HISTORY + text * (HISTORY - 1)
     outside = (letters <= 32) | (letters == _BORDER)
     start = np.maximum.accumulate(np.where(outside, np.arange(1, len(letters) + 1), 0))[at - 1]
     long = at - start > HISTORY
-    data = letters.astype(np.uint64)
-    gram = data[at] | np.uint64(1 << 63)
+    wide = letters.astype(np.uint64)
+    gram = wide[at] | np.uint64(1 << 63)
     for i in range(1, HISTORY + 1):
-        gram |= data[at - i] << np.uint64(8 * i)
+        gram |= wide[at - i] << np.uint64(8 * i)
     gram[long] |= (byte_hash(letters)(start[long], at[long]) >> np.uint64(49)) << np.uint64(48)
-    return gram, text
-
-
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    code, unique = pd.factorize(np.concatenate(keys))
-    return unique, np.bincount(code, np.concatenate(counts), len(unique)).astype(np.int64)
+    return gram
+
+
+class _Counts:
+    """Counts of keys, held in shares by key, so that adding up a share takes little memory beside them."""
+
+    def __init__(self, is_word: bool):
+        self.is_word, self.held, self.shares = is_word, 0, [[] for _ in range(_SHARES)]
+
+    def add(self, values: np.ndarray) -> None:
+        code, keys = pd.factorize(values)
+        counts = np.bincount(code, minlength=len(keys)).astype(np.int64)
+        share = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint8) % _SHARES
+        order, ends = np.argsort(share, kind="stable"), np.cumsum(np.bincount(share, minlength=_SHARES))
+        for held, own in zip(self.shares, np.split(order, ends[:-1])):
+            held.append((keys[own], counts[own]))
+        self.held += len(keys)
+
+    def add_up(self) -> None:
+        """Hold each key once."""
+        self.held = 0
+        for held in self.shares:
+            if held:
+                keys, counts = map(np.concatenate, zip(*held))
+                code, unique = pd.factorize(keys)
+                held[:] = [(unique, np.bincount(code, counts, len(unique)).astype(np.int64))]
+                self.held += len(unique)
+
+    def taken(self) -> Iterator[pa.RecordBatch]:
+        """The counts, share by share; none are held afterwards."""
+        self.add_up()
+        for held in self.shares:
+            for keys, counts in held:
+                yield pa.record_batch({"is_word": np.full(len(keys), self.is_word), "key": keys.view(np.int64), "n": counts})
+            held.clear()
+        self.held = 0
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (is_word) and grams in the texts of a task; grams leave out the texts that train the mixer."""
-    held = {True: ([], []), False: ([], [])}
-
-    def flush(is_word: bool) -> Iterator[pa.RecordBatch]:
-        keys, counts = held[is_word]
-        if keys:
-            unique, n = _summed(keys, counts)
-            held[is_word] = ([], [])
-            yield pa.record_batch({"is_word": np.full(len(unique), is_word), "key": unique.view(np.int64), "n": n})
-
+    words, grams = _Counts(True), _Counts(False)
     for batch in batches:
         for_mixer = batch.column(1).to_numpy(zero_copy_only=False)
-        for block in text_blocks(batch.column(0), lower_case=True):
+        for block in text_blocks(batch.column(0), lower_case=True, size=_BLOCK_BYTES):
             block.find_words()
+            words.add(block.word_hashes())
             gram, text = _grams(block)
-            gram = gram[~for_mixer[block.first_row:][text].astype(bool)]
-            for is_word, values in ((True, block.word_hashes()), (False, gram)):
-                code, unique = pd.factorize(values)
-                held[is_word][0].append(unique)
-                held[is_word][1].append(np.bincount(code, minlength=len(unique)))
-                if sum(map(len, held[is_word][0])) > _HELD_KEYS:
-                    yield from flush(is_word)
-    yield from flush(True)
-    yield from flush(False)
+            grams.add(gram[~for_mixer[block.first_row:][text].astype(bool)])
+            if words.held + grams.held > _HELD_KEYS:
+                words.add_up()
+                grams.add_up()
+                if words.held + grams.held > _HELD_KEYS * 2 // 3:
+                    yield from words.taken()
+                    yield from grams.taken()
+    yield from words.taken()
+    yield from grams.taken()
 
 
 def _slots(gram: np.ndarray, slot_bits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -294,7 +328,7 @@ def _score_rows(batches: Iterator[pa.RecordBatch], odds, base, mixer: Mixer, slo
     common: WordBase = base.value
     costs = GramCosts(mixer, odds.value, slot_bits)
     for batch in batches:
-        for block in text_blocks(batch.column(0), lower_case=True):
+        for block in text_blocks(batch.column(0), lower_case=True, size=_BLOCK_BYTES):
             n_texts = len(block.text_offsets) - 1
             gram, text = _grams(block)
             block.find_words()

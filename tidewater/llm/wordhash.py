@@ -84,17 +84,23 @@ class TextBlock:
         return byte_hash(self.data)(self.word_start, self.word_end)
 
 
-def text_blocks(column: pa.Array, lower_case: bool = False) -> Iterator[TextBlock]:
-    """Cut a text column into blocks of about a megabyte; null counts as the empty text.
+def text_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) of consecutive texts that have about ``size`` bytes together; a longer text stands alone."""
+    row = 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
+        yield row, end
+        row = end
+
+
+def text_blocks(column: pa.Array, lower_case: bool = False, size: int = BLOCK_BYTES) -> Iterator[TextBlock]:
+    """Cut a text column into blocks of about a megabyte, or another size; null counts as the empty text.
 
     A text is never divided: a longer one makes a block of its own.
     """
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
-    row = 0
-    while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
+    for row, end in text_ranges(offsets, size):
         part = data[offsets[row]:offsets[end]]
         yield TextBlock(row, _LOWER_CASE[part] if lower_case else part, offsets[row:end + 1] - offsets[row])
-        row = end
